@@ -5,11 +5,12 @@ from myoflow.functions.times import (
     epoch_seconds, grid_ceil, grid_floor, grid_instant, parse_iso_instant,
 )
 from myoflow.functions.values import (
-    json_number, json_text, json_truthy, strip_whitespace,
+    JsonValue, inline, json_number, json_text, json_truthy, probe, strip_whitespace,
 )
 from myoflow.functions.ids import resolve_requested_id
 
 __all__ = [
     "epoch_seconds", "grid_ceil", "grid_floor", "grid_instant", "parse_iso_instant",
-    "json_number", "json_text", "json_truthy", "strip_whitespace", "resolve_requested_id",
+    "JsonValue", "inline", "json_number", "json_text", "json_truthy", "probe", "strip_whitespace",
+    "resolve_requested_id",
 ]

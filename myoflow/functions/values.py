@@ -1,27 +1,57 @@
 """Coercion of loosely typed JSON values (Spark VARIANT) to numbers and text.
 
 Uploads carry numbers, numeric text, booleans, null and junk under the same
-key. These expressions read a variant value the way the ingest rules define:
-a value *parses* as a number if it is a finite JSON number, a boolean, or text
-holding exactly one decimal number.
+key. A value is first probed once into four plain columns (its type name,
+and its text, double and boolean readings); the coercions below are then
+cheap expressions over those columns, which keeps generated code small.
+A value *parses* as a number if it is a finite JSON number, a boolean, or
+text holding exactly one decimal number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One decimal number with optional sign, point, exponent and surrounding white space.
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def _kind(v: Column) -> Column:
-    """Type name of a variant value: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN,
-    VOID (JSON null), OBJECT<...>, ARRAY<...>; null when the key is absent."""
-    return F.schema_of_variant(v)
+@dataclass(frozen=True)
+class JsonValue:
+    """The probed readings of one VARIANT value."""
+    kind: Column     # BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID (JSON null),
+                     # OBJECT<...>, ARRAY<...>; null when the key is absent
+    text: Column     # the value read as text
+    number: Column   # the value read as a double
+    flag: Column     # the value read as a boolean
+    raw: Column      # the value itself
+
+
+def probe(df: DataFrame, name: str, v: Column) -> tuple[DataFrame, JsonValue]:
+    """Add the probe columns of ``v`` to ``df`` under the prefix ``name``."""
+    cols = {f"{name}__v": v}
+    out = df.withColumns(cols)
+    raw = F.col(f"{name}__v")
+    out = out.withColumns({
+        f"{name}__kind": F.schema_of_variant(raw),
+        f"{name}__text": F.try_variant_get(raw, "$", "string"),
+        f"{name}__num": F.try_variant_get(raw, "$", "double"),
+        f"{name}__flag": F.try_variant_get(raw, "$", "boolean"),
+    })
+    return out, JsonValue(F.col(f"{name}__kind"), F.col(f"{name}__text"), F.col(f"{name}__num"),
+                          F.col(f"{name}__flag"), raw)
+
+
+def inline(v: Column) -> JsonValue:
+    """Probe expressions of ``v`` without adding columns (for lambdas)."""
+    return JsonValue(F.schema_of_variant(v), F.try_variant_get(v, "$", "string"),
+                     F.try_variant_get(v, "$", "double"), F.try_variant_get(v, "$", "boolean"), v)
 
 
-def _is_numeric(kind: Column) -> Column:
+def is_numeric(kind: Column) -> Column:
     return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
 
 
@@ -35,41 +65,35 @@ def _finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
 
 
-def json_number(v: Column) -> Column:
-    """Variant to a finite double, or null when the value does not parse."""
-    kind = _kind(v)
-    as_text = F.try_variant_get(v, "$", "string")
-    value = (F.when(_is_numeric(kind), F.try_variant_get(v, "$", "double"))
-             .when(kind == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), 1.0).otherwise(0.0))
-             .when((kind == "STRING") & as_text.rlike(DECIMAL_TEXT),
-                   F.trim(as_text).try_cast("double")))
+def json_number(jv: JsonValue) -> Column:
+    """A finite double, or null when the value does not parse."""
+    value = (F.when(is_numeric(jv.kind), jv.number)
+             .when(jv.kind == "BOOLEAN", F.when(jv.flag, 1.0).otherwise(0.0))
+             .when((jv.kind == "STRING") & jv.text.rlike(DECIMAL_TEXT), F.trim(jv.text).try_cast("double")))
     return _finite(value)
 
 
-def json_truthy(v: Column) -> Column:
+def json_truthy(jv: JsonValue) -> Column:
     """True unless the value is absent, null, false, a numeric zero, empty text
     or an empty array or object."""
-    kind = _kind(v)
-    as_text = F.try_variant_get(v, "$", "string")
-    falsy = (kind.isNull() | (kind == "VOID")
-             | ((kind == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean"))
-             | (_is_numeric(kind) & (F.try_variant_get(v, "$", "double") == 0))
-             | ((kind == "STRING") & (as_text == ""))
-             | (kind.startswith("ARRAY") & (F.to_json(v) == "[]"))
-             | (kind.startswith("OBJECT") & (F.to_json(v) == "{}")))
+    falsy = (jv.kind.isNull() | (jv.kind == "VOID")
+             | ((jv.kind == "BOOLEAN") & ~jv.flag)
+             | (is_numeric(jv.kind) & (jv.number == 0))
+             | ((jv.kind == "STRING") & (jv.text == ""))
+             | ((jv.kind.startswith("ARRAY") | jv.kind.startswith("OBJECT"))
+                & F.to_json(jv.raw).isin("[]", "{}")))
     return ~falsy
 
 
-def json_text(v: Column) -> Column:
-    """Variant to text: strings as is, integers as digits, other numbers as the
-    shortest round-trip decimal ('7.0', '7.5'), booleans 'True'/'False',
-    objects and arrays as JSON; null for an absent key or JSON null."""
-    kind = _kind(v)
-    return (F.when(kind == "STRING", F.try_variant_get(v, "$", "string"))
-            .when(_is_integral(kind), F.try_variant_get(v, "$", "decimal(38,0)").cast("string"))
-            .when(_is_numeric(kind), F.try_variant_get(v, "$", "double").cast("string"))
-            .when(kind == "BOOLEAN", F.when(F.try_variant_get(v, "$", "boolean"), "True").otherwise("False"))
-            .when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), F.to_json(v)))
+def json_text(jv: JsonValue) -> Column:
+    """Text: strings as is, integers as digits, other numbers as the shortest
+    round-trip decimal ('7.0', '7.5'), booleans 'True'/'False', objects and
+    arrays as JSON; null for an absent key or JSON null."""
+    return (F.when(jv.kind == "STRING", jv.text)
+            .when(_is_integral(jv.kind), F.try_variant_get(jv.raw, "$", "decimal(38,0)").cast("string"))
+            .when(is_numeric(jv.kind), jv.number.cast("string"))
+            .when(jv.kind == "BOOLEAN", F.when(jv.flag, "True").otherwise("False"))
+            .when(jv.kind.startswith("ARRAY") | jv.kind.startswith("OBJECT"), F.to_json(jv.raw)))
 
 
 def strip_whitespace(text: Column) -> Column:

@@ -72,15 +72,20 @@ def window_aggregates(config: EngineConfig = DEFAULT_CONFIG) -> dict[str, Column
 
 
 def fatigue_features(latest: DataFrame, keys: Sequence[str] = ("worker_id",),
-                     config: EngineConfig = DEFAULT_CONFIG, min_rows: int = 2) -> DataFrame:
+                     config: EngineConfig = DEFAULT_CONFIG, min_rows: int = 2,
+                     peak_floor: str | None = None) -> DataFrame:
     """The five model features per key with at least ``min_rows`` rows.
 
     current_mvc is the newest value; total_change the maximum minus it, so
     never negative; change_rate the least-squares slope over the recent-trend
     window in %/minute, clamped; avg_mvc and std_mvc the window mean and
-    population standard deviation.
+    population standard deviation. ``peak_floor`` names a column holding a
+    maximum reached by rows not passed in (older grid values), so the input
+    can be limited to the rows the window needs.
     """
     aggs = window_aggregates(config)
+    if peak_floor:
+        aggs["peak_mvc"] = F.greatest(F.max("percent_mvc"), F.max(peak_floor))
     return (adaptive_window(latest, keys, config)
             .groupBy(*keys)
             .agg(*[c.alias(name) for name, c in aggs.items()])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from myoflow.config import DEFAULT_CONFIG, EngineConfig
 from myoflow.functions import parse_iso_instant
+from myoflow.operators.parallel import spread
 
 
 def exclude_heartbeats(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -37,7 +38,7 @@ def worker_history(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG,
     """Non-heartbeat readings with a parsed time: worker_id, id, event_time,
     percent_mvc and any ``extra`` columns. Only the needed columns are read."""
     cols = ["worker_id", "id", "timestamp", "percent_mvc", "type", *extra]
-    rows = drop_invalid_readings(exclude_heartbeats(readings.select(*dict.fromkeys(cols)), config))
+    rows = drop_invalid_readings(spread(exclude_heartbeats(readings.select(*dict.fromkeys(cols)), config)))
     return rows.select("worker_id", "id", "event_time", "percent_mvc", *extra)
 
 
