@@ -30,6 +30,7 @@ from myoflow.plans.receipts import ingest_receipts
 from myoflow.plans.timeline import risk_asof_timeline
 from myoflow.session import sub_dir
 from myoflow.sources import read_table
+from myoflow.sources.tables import SCHEMAS
 from myoflow.sources.store import ReadingsStore, conform
 
 CFG = DEFAULT_CONFIG
@@ -415,3 +416,53 @@ def delete_workers_job(spark, base_dir):
     report = report.checkpoint(eager=True)
     store.delete_workers(report.select("worker_id"))
     return report
+
+
+# -- streaming ----------------------------------------------------------------
+def _key(base_dir: str) -> str:
+    import hashlib
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def stream_ingest_job(spark, base_dir):
+    """Run the ingest stream over the uploads table until it has caught up;
+    return the rows it stored. A rerun resumes from its checkpoint."""
+    from myoflow.streaming.ingest_stream import start_ingest_stream, stored_upload_rows, upload_stream
+    key = _key(base_dir)
+    store = ReadingsStore(spark, sub_dir(spark, "stores", f"stream-{key}"))
+    query = start_ingest_stream(
+        spark, upload_stream(spark, base_dir, file_glob="uploads.parquet"), store,
+        sub_dir(spark, "quarantine", f"stream-{key}"), sub_dir(spark, "checkpoints", f"ingest-{key}"),
+        config=CFG)
+    query.awaitTermination()
+    return stored_upload_rows(store)
+
+
+def stream_risk_job(spark, base_dir):
+    """Run the risk stream over the readings table until it has caught up;
+    return each worker's current score."""
+    from myoflow.streaming.risk_stream import latest_risk, start_risk_stream
+    key = _key(base_dir)
+    model, _ = risk_model(spark, base_dir)
+    readings = (spark.readStream.schema(SCHEMAS["readings"])
+                .option("pathGlobFilter", "readings.parquet").parquet(base_dir))
+    results = sub_dir(spark, "risk_results", key)
+    query = start_risk_stream(spark, readings, model, results,
+                              sub_dir(spark, "checkpoints", f"risk-{key}"), config=CFG)
+    query.awaitTermination()
+    return latest_risk(spark, results)
+
+
+# -- sequence model -----------------------------------------------------------
+def scale_sequence_job(spark, base_dir):
+    from myoflow.operators.inference import scale_sequence
+    return scale_sequence(history_sequence_job(spark, base_dir),
+                          read_table(spark, base_dir, "scaler_params")).select("worker_id", "scaler_id", "scaled")
+
+
+def model_forecast_job(spark, base_dir):
+    """The sequence-model forecast of every worker under every stored scaler,
+    with the linear-trend model as the supplied predictor."""
+    from myoflow.operators.inference import linear_trend_predictor, model_forecast, scale_sequence
+    scaled = scale_sequence(history_sequence_job(spark, base_dir), read_table(spark, base_dir, "scaler_params"))
+    return model_forecast(scaled, linear_trend_predictor(CFG.forecast_horizon), CFG)

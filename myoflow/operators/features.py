@@ -141,3 +141,20 @@ features AS (
   GROUP BY worker_id
   HAVING count(*) >= 2
 )"""
+
+
+def _features_query(select: str) -> str:
+    from myoflow.operators.history import HISTORY_SQL, LATEST_SQL
+    return "WITH " + ",".join([HISTORY_SQL, LATEST_SQL.format(n=120), WINDOW_SQL, FEATURES_SQL]) + select
+
+
+# Reference SQL (DuckDB) for the queries over the five features.
+FATIGUE_FEATURES_SQL = _features_query(
+    "\nSELECT worker_id, current_mvc, total_change, change_rate, avg_mvc, std_mvc FROM features")
+PEAK_DROP_SQL = _features_query("\nSELECT worker_id, current_mvc, total_change FROM features")
+TREND_SLOPE_SQL = _features_query("\nSELECT worker_id, change_rate FROM features")
+WINDOW_STATS_SQL = _features_query(
+    "\nSELECT worker_id, CAST(n_window AS INTEGER) AS n_window, avg_mvc, std_mvc FROM features")
+ADAPTIVE_WINDOW_SQL = _features_query("""
+SELECT worker_id, id, t AT TIME ZONE 'UTC' AS event_time, percent_mvc, fallback
+FROM windowed WHERE n_rows >= 2 AND in_window""")

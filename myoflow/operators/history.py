@@ -77,3 +77,31 @@ latest AS (
   FROM history
   QUALIFY rank <= {n}
 )"""
+
+# Reference SQL (DuckDB): readings without exact heartbeats.
+EXCLUDE_HEARTBEATS_SQL = """
+SELECT id, worker_id, timestamp, percent_mvc, ts, rms, type
+FROM readings WHERE type IS DISTINCT FROM 'heartbeat'"""
+
+# Reference SQL (DuckDB): readings whose time text parses, with the instant.
+DROP_INVALID_READINGS_SQL = r"""
+WITH parsed AS (
+  SELECT id, worker_id, percent_mvc,
+         CASE WHEN regexp_matches(timestamp,
+                '^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$')
+              THEN try_cast(timestamp AS TIMESTAMPTZ) END AS t
+  FROM readings
+)
+SELECT id, worker_id, t AT TIME ZONE 'UTC' AS event_time, percent_mvc
+FROM parsed WHERE t IS NOT NULL AND percent_mvc IS NOT NULL"""
+
+# Reference SQL (DuckDB): the newest 120 history rows per worker with their rank.
+LATEST_N_SQL = ("WITH " + HISTORY_SQL + "," + LATEST_SQL.format(n=120) + """
+SELECT worker_id, id, t AT TIME ZONE 'UTC' AS event_time, percent_mvc, CAST(rank AS INTEGER) AS rank
+FROM latest""")
+
+# Reference SQL (DuckDB): the newest history row per worker.
+LATEST_READING_SQL = ("WITH " + HISTORY_SQL + "," + LATEST_SQL.format(n=1) + """
+SELECT worker_id, id AS last_id, t AT TIME ZONE 'UTC' AS last_timestamp,
+       percent_mvc AS last_percent_mvc, CASE WHEN isnan(rms) THEN NULL ELSE rms END AS last_rms
+FROM latest""")

@@ -265,3 +265,11 @@ def strict_readings(strict: DataFrame, config: EngineConfig = DEFAULT_CONFIG) ->
         F.when(ok, event_time).alias("event_time"),
         F.when(ok, F.lit("mvc")).alias("type"),
         "received_at")
+
+
+# Reference SQL (DuckDB): strict readings by the allowed range of the measure.
+VALIDATE_READINGS_SQL = """
+SELECT id, percent_mvc,
+       coalesce(percent_mvc IS NOT NULL AND NOT isnan(percent_mvc) AND percent_mvc BETWEEN 0 AND 120, false)
+         AS valid
+FROM strict_uploads"""

@@ -10,6 +10,8 @@ def spread(df: DataFrame) -> DataFrame:
     partitions (a table stored as one large row group is read by one task).
     Inputs already split at least that finely are returned unchanged, so on
     big multi-file tables this adds no shuffle."""
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

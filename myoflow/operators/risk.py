@@ -38,3 +38,23 @@ def decode_risk(df: DataFrame, class_col: str = "risk_class") -> DataFrame:
     return (df.withColumn("risk_label", _pick(RISK_LABELS, cls))
             .withColumn("risk_level", _pick(RISK_LEVELS, cls).cast("int"))
             .withColumn("risk_color", _pick(RISK_COLORS, cls)))
+
+
+def _rule_query(select: str) -> str:
+    from myoflow.operators.features import FEATURES_SQL, WINDOW_SQL
+    from myoflow.operators.history import HISTORY_SQL, LATEST_SQL
+    return ("WITH " + ",".join([HISTORY_SQL, LATEST_SQL.format(n=120), WINDOW_SQL, FEATURES_SQL]) + """,
+classed AS (
+  SELECT *, CAST(CASE WHEN total_change >= 40 OR change_rate > 2 THEN 2
+                      WHEN total_change >= 20 OR change_rate > 1.2 THEN 1 ELSE 0 END AS INTEGER) AS risk_class
+  FROM features
+)""" + select)
+
+
+# Reference SQL (DuckDB): rule class, and its public decoding, per worker.
+RULE_LABELS_SQL = _rule_query("\nSELECT worker_id, risk_class FROM classed")
+DECODE_RISK_SQL = _rule_query("""
+SELECT worker_id, risk_class, ['低度','中度','高度'][risk_class + 1] AS risk_label,
+       CAST(risk_class + 1 AS INTEGER) AS risk_level,
+       ['#22C55E','#F59E0B','#EF4444'][risk_class + 1] AS risk_color
+FROM classed""")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from myoflow.config import DEFAULT_CONFIG, EngineConfig
+from myoflow.operators.history import HISTORY_SQL, LATEST_SQL
 
 
 def _ceil_div(m: Column, step: int) -> Column:
@@ -200,3 +201,78 @@ def monotone_envelope(history: DataFrame, keys: Sequence[str] = ("worker_id",),
     return (local.join(prior, [*keys, "_chunk"])
             .withColumn("envelope", F.least("_local", "_prior"))
             .drop("_chunk", "_local", "_prior"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the one-minute grid over the newest 240 history
+# rows: ranges of grid indices per reading, the grid itself, its last 60
+# values and their straight-line fit and forecast.
+
+GRID_SQL = r"""
+g0 AS (
+  SELECT worker_id, id, t, percent_mvc, epoch_us(t) AS m,
+         epoch_us(t) - lag(epoch_us(t)) OVER (PARTITION BY worker_id ORDER BY t, id) AS gap,
+         count(*) OVER (PARTITION BY worker_id) AS n
+  FROM latest
+),
+g1 AS (
+  SELECT *, CASE WHEN n >= 3 AND min(gap) OVER (PARTITION BY worker_id) = 60000000
+                      AND max(gap) OVER (PARTITION BY worker_id) = 60000000
+                 THEN m - m % 60000000 ELSE m END AS m2
+  FROM g0
+),
+g2 AS (SELECT *, lead(m2) OVER (PARTITION BY worker_id ORDER BY t, id) AS nm FROM g1),
+ranges AS (
+  SELECT worker_id, id, percent_mvc,
+         m2 // 60000000 + CASE WHEN m2 % 60000000 <> 0 THEN 1 ELSE 0 END AS lo,
+         CASE WHEN nm IS NULL THEN m2 // 60000000
+              ELSE nm // 60000000 + CASE WHEN nm % 60000000 <> 0 THEN 1 ELSE 0 END - 1 END AS hi
+  FROM g2
+),
+kept AS (SELECT * FROM ranges WHERE lo <= hi),
+grid AS (
+  SELECT worker_id, unnest(generate_series(lo, hi)) AS idx, percent_mvc FROM kept
+),
+grid_stats AS (
+  SELECT worker_id, count(*) AS grid_points, max(idx) AS grid_end, max(percent_mvc) AS grid_peak
+  FROM grid GROUP BY worker_id
+),
+tail AS (
+  SELECT g.worker_id, g.idx, g.percent_mvc, g.idx - (s.grid_end - 59) AS x, s.grid_end, s.grid_peak
+  FROM grid g JOIN grid_stats s USING (worker_id)
+  WHERE s.grid_points >= 60 AND g.idx > s.grid_end - 60
+),
+fits AS (
+  SELECT worker_id, coalesce(regr_slope(percent_mvc, x), 0) AS slope,
+         regr_intercept(percent_mvc, x) AS intercept, max(grid_end) AS grid_end, max(grid_peak) AS grid_peak
+  FROM tail GROUP BY worker_id
+),
+forecast AS (
+  SELECT worker_id, k AS step, grid_end + k AS idx,
+         least(greatest(intercept + slope * (59 + k), 0.0), 120.0) AS value
+  FROM fits, range(1, 31) r(k)
+)"""
+
+
+def _grid_query(select: str, n: int = 240) -> str:
+    return "WITH " + ",".join([HISTORY_SQL, LATEST_SQL.format(n=n), GRID_SQL]) + select
+
+
+RESAMPLE_FFILL_SQL = _grid_query("""
+SELECT worker_id, make_timestamp(idx * 60000000) AS grid_time, percent_mvc FROM grid""")
+HISTORY_SEQUENCE_SQL = _grid_query("""
+SELECT worker_id, make_timestamp(max(idx) * 60000000) AS last_grid_time,
+       list(percent_mvc ORDER BY idx) AS history
+FROM tail GROUP BY worker_id""")
+LINEAR_FIT_SQL = _grid_query("\nSELECT worker_id, slope, intercept FROM fits")
+LINEAR_FORECAST_SQL = _grid_query("""
+SELECT worker_id, CAST(step AS INTEGER) AS step, make_timestamp(idx * 60000000) AS grid_time, value,
+       'naive' AS source
+FROM forecast""")
+
+# Reference SQL (DuckDB): running minimum per worker in (t, id) order.
+MONOTONE_ENVELOPE_SQL = ("WITH " + HISTORY_SQL + """
+SELECT id, worker_id, t AT TIME ZONE 'UTC' AS event_time, percent_mvc,
+       min(percent_mvc) OVER (PARTITION BY worker_id ORDER BY t, id
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS envelope
+FROM history""")

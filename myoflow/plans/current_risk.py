@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from myoflow.config import DEFAULT_CONFIG, EngineConfig
-from myoflow.operators.features import FEATURES_SQL, WINDOW_SQL, fatigue_features
-from myoflow.operators.history import HISTORY_SQL, LATEST_SQL, latest_n, worker_history
-from myoflow.operators.risk import decode_risk, rule_labels
+from myoflow.operators.features import fatigue_features
+from myoflow.operators.history import latest_n, worker_history
+from myoflow.operators.risk import _rule_query, decode_risk, rule_labels
 
 
 def current_features(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -23,13 +23,8 @@ def rule_risk_now(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG) ->
 
 
 # Reference SQL (DuckDB) for rule_risk_now.
-RULE_RISK_NOW_SQL = ("WITH " + ",".join([HISTORY_SQL, LATEST_SQL.format(n=120), WINDOW_SQL, FEATURES_SQL]) + r"""
-, classed AS (
-  SELECT *, CASE WHEN total_change >= 40 OR change_rate > 2 THEN 2
-                 WHEN total_change >= 20 OR change_rate > 1.2 THEN 1 ELSE 0 END AS risk_class
-  FROM features
-)
+RULE_RISK_NOW_SQL = _rule_query("""
 SELECT worker_id, current_mvc, total_change, change_rate, avg_mvc, std_mvc, risk_class,
-       ['低度','中度','高度'][risk_class + 1] AS risk_label, risk_class + 1 AS risk_level,
+       ['低度','中度','高度'][risk_class + 1] AS risk_label, CAST(risk_class + 1 AS INTEGER) AS risk_level,
        ['#22C55E','#F59E0B','#EF4444'][risk_class + 1] AS risk_color
 FROM classed""")

@@ -207,3 +207,136 @@ def risk_mix(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> Data
                           .alias("status"),
                           F.when(n >= 2, F.col("risk_class")).cast("int").alias("risk_class")))
     return per_worker.groupBy("status", "risk_class").agg(F.count(F.lit(1)).alias("workers"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the rule-scored and count reports.
+
+REQUESTED_IDS_SQL = r"""
+requested AS (
+  SELECT DISTINCT CASE WHEN worker_id = '' THEN 'user001'
+                       ELSE regexp_replace(worker_id, '^\s+|\s+$', '', 'g') END AS worker_id
+  FROM worker_requests
+)"""
+
+
+def _with_rule_classes(n: int = 120) -> str:
+    from myoflow.operators.features import FEATURES_SQL, WINDOW_SQL
+    from myoflow.operators.history import HISTORY_SQL, LATEST_SQL
+    return ("WITH " + ",".join([HISTORY_SQL, LATEST_SQL.format(n=n), WINDOW_SQL, FEATURES_SQL]) + """,
+classed AS (
+  SELECT worker_id, CAST(CASE WHEN total_change >= 40 OR change_rate > 2 THEN 2
+                              WHEN total_change >= 20 OR change_rate > 1.2 THEN 1 ELSE 0 END AS INTEGER)
+           AS risk_class
+  FROM features
+),
+counts AS (
+  SELECT worker_id, count(*) AS n_rows,
+         arg_min({'t': t, 'v': percent_mvc, 'r': rms}, rank) AS newest
+  FROM latest GROUP BY worker_id
+)""")
+
+
+STATUS_RULE_SCORED_SQL = _with_rule_classes() + "," + REQUESTED_IDS_SQL + """,
+joined AS (
+  SELECT q.worker_id, coalesce(c.n_rows, 0) AS n, c.newest, k.risk_class
+  FROM requested q LEFT JOIN counts c USING (worker_id) LEFT JOIN classed k USING (worker_id)
+),
+decided AS (SELECT *, CASE WHEN n >= 2 THEN risk_class ELSE 0 END AS cls FROM joined)
+SELECT worker_id,
+       CASE WHEN n = 0 THEN '無資料' WHEN n = 1 THEN '資料不足' ELSE 'ok' END AS status,
+       ['低度','中度','高度'][cls + 1] AS risk_label, CAST(cls + 1 AS INTEGER) AS risk_level,
+       ['#22C55E','#F59E0B','#EF4444'][cls + 1] AS risk_color, CAST(cls AS INTEGER) AS risk_class,
+       newest.t AT TIME ZONE 'UTC' AS last_timestamp, newest.v AS last_percent_mvc,
+       CASE WHEN isnan(newest.r) THEN NULL ELSE newest.r END AS last_rms
+FROM decided"""
+
+RISK_MIX_SQL = _with_rule_classes() + """,
+per_worker AS (
+  SELECT w.worker_id, coalesce(c.n_rows, 0) AS n, k.risk_class
+  FROM (SELECT DISTINCT worker_id FROM readings) w
+  LEFT JOIN counts c USING (worker_id) LEFT JOIN classed k USING (worker_id)
+)
+SELECT CASE WHEN n = 0 THEN 'no_data' WHEN n = 1 THEN 'insufficient' ELSE 'ok' END AS status,
+       CAST(CASE WHEN n >= 2 THEN risk_class END AS INTEGER) AS risk_class,
+       count(*) AS workers
+FROM per_worker GROUP BY ALL"""
+
+
+def _grid_with_requests(n: int = 240) -> str:
+    from myoflow.operators.timeseries import GRID_SQL
+    from myoflow.operators.history import HISTORY_SQL, LATEST_SQL
+    return "WITH " + ",".join([HISTORY_SQL, LATEST_SQL.format(n=n), GRID_SQL, REQUESTED_IDS_SQL])
+
+
+DATA_SUFFICIENCY_SQL = _grid_with_requests() + """,
+counts AS (
+  SELECT worker_id, count(*) FILTER (WHERE rank <= 120) AS n120, count(*) AS n240
+  FROM latest GROUP BY worker_id
+),
+joined AS (
+  SELECT q.worker_id, CAST(coalesce(c.n120, 0) AS INTEGER) AS n120,
+         CAST(coalesce(c.n240, 0) AS INTEGER) AS n240, CAST(coalesce(s.grid_points, 0) AS BIGINT) AS grid_points
+  FROM requested q LEFT JOIN counts c USING (worker_id) LEFT JOIN grid_stats s USING (worker_id)
+)
+SELECT worker_id, n120, n240, grid_points,
+       CASE WHEN n120 = 0 THEN 'no_data' WHEN n120 = 1 THEN 'insufficient' ELSE 'scorable' END AS status,
+       n240 >= 15 AND grid_points >= 60 AS can_forecast
+FROM joined"""
+
+# Features at each horizon over the grid tail plus forecast points, scored by
+# the rule; the peak also covers grid values older than the tail.
+FORECAST_RULE_SCORED_SQL = _grid_with_requests() + """,
+counts AS (SELECT worker_id, count(*) AS n, max(t) AS last_t FROM latest GROUP BY worker_id),
+horizons AS (SELECT unnest([5, 15, 30]) AS h),
+ext AS (
+  SELECT worker_id, h, idx, percent_mvc FROM tail, horizons
+  UNION ALL
+  SELECT worker_id, h, idx, value AS percent_mvc FROM forecast, horizons WHERE step <= h
+),
+e1 AS (SELECT *, max(idx) OVER (PARTITION BY worker_id, h) AS last_idx FROM ext),
+e2 AS (
+  SELECT *, sum(CASE WHEN idx >= last_idx - 5 THEN 1 ELSE 0 END) OVER (PARTITION BY worker_id, h) AS n_recent,
+         row_number() OVER (PARTITION BY worker_id, h ORDER BY idx DESC) AS rk
+  FROM e1
+),
+e3 AS (
+  SELECT *, CASE WHEN n_recent < 5 THEN rk <= 30 ELSE idx >= last_idx - 5 END AS in_window,
+         CAST(idx - last_idx AS DOUBLE) AS x
+  FROM e2
+),
+hf AS (
+  SELECT worker_id, h, arg_min(percent_mvc, rk) AS cur, max(percent_mvc) AS peak,
+         least(greatest(CASE WHEN max(x) FILTER (WHERE in_window) = min(x) FILTER (WHERE in_window) THEN 0.0
+                             ELSE regr_slope(percent_mvc, x) FILTER (WHERE in_window) END, -2.0), 2.0) AS rate
+  FROM e3 GROUP BY worker_id, h
+),
+hc AS (
+  SELECT worker_id, h,
+         CASE WHEN greatest(peak, grid_peak) - cur >= 40 OR rate > 2 THEN 2
+              WHEN greatest(peak, grid_peak) - cur >= 20 OR rate > 1.2 THEN 1 ELSE 0 END AS cls
+  FROM hf JOIN grid_stats USING (worker_id)
+),
+classes AS (
+  SELECT worker_id, max(cls) FILTER (WHERE h = 5) AS c5, max(cls) FILTER (WHERE h = 15) AS c15,
+         max(cls) FILTER (WHERE h = 30) AS c30
+  FROM hc GROUP BY worker_id
+),
+values_ AS (SELECT worker_id, list(value ORDER BY step) AS forecast FROM forecast GROUP BY worker_id),
+joined AS (
+  SELECT q.worker_id, coalesce(c.n, 0) AS n, c.last_t, coalesce(s.grid_points, 0) AS gp,
+         v.forecast, k.c5, k.c15, k.c30
+  FROM requested q LEFT JOIN counts c USING (worker_id) LEFT JOIN grid_stats s USING (worker_id)
+  LEFT JOIN values_ v USING (worker_id) LEFT JOIN classes k USING (worker_id)
+),
+decided AS (
+  SELECT *, CASE WHEN n < 15 THEN 'refused' WHEN gp < 60 THEN 'insufficient' ELSE 'ok' END AS status
+  FROM joined
+)
+SELECT worker_id, status, last_t AT TIME ZONE 'UTC' AS last_update, 30 AS horizon_min, 1 AS step_min,
+       CASE WHEN status = 'ok' THEN 'naive' END AS source,
+       CASE WHEN status = 'ok' THEN forecast END AS forecast,
+       CAST(CASE WHEN status = 'ok' THEN c5 END AS INTEGER) AS risk_class_5,
+       CAST(CASE WHEN status = 'ok' THEN c15 END AS INTEGER) AS risk_class_15,
+       CAST(CASE WHEN status = 'ok' THEN c30 END AS INTEGER) AS risk_class_30
+FROM decided"""
