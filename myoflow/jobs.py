@@ -28,7 +28,7 @@ from myoflow.plans.current_risk import current_features, rule_risk_now
 from myoflow.plans.maintenance import delete_report
 from myoflow.plans.receipts import ingest_receipts
 from myoflow.plans.timeline import risk_asof_timeline
-from myoflow.session import sub_dir
+from myoflow.session import materialize, sub_dir
 from myoflow.sources import read_table
 from myoflow.sources.tables import SCHEMAS
 from myoflow.sources.store import ReadingsStore, conform
@@ -362,8 +362,8 @@ def ingest_receipts_job(spark, base_dir):
     legacy = read_table(spark, base_dir, "legacy_readings")
     stored = conform(readings).unionByName(conform(legacy))
     floor = ingest_plans.id_floor(readings, legacy)
-    # The new rows feed three branches; checkpointing them parses every upload once.
-    new_rows = ingest_plans.new_upload_rows(_uploads(spark, base_dir), floor, CFG).checkpoint(eager=True)
+    # The new rows feed three branches; writing them once keeps the joins cheap.
+    new_rows = materialize(ingest_plans.new_upload_rows(_uploads(spark, base_dir), floor, CFG), "new-rows")
     return ingest_receipts(stored, new_rows, _model_scorer(spark, base_dir), CFG)
 
 
@@ -413,7 +413,7 @@ def delete_workers_job(spark, base_dir):
     legacy = read_table(spark, base_dir, "legacy_readings")
     store.create_if_absent(conform(readings).unionByName(conform(legacy)))
     report = delete_report(read_table(spark, base_dir, "clear_requests"), store.read(), CFG)
-    report = report.checkpoint(eager=True)
+    report = materialize(report, "clear-report")
     store.delete_workers(report.select("worker_id"))
     return report
 

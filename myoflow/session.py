@@ -64,3 +64,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 def sub_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark).rstrip("/"), *parts])
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet below the shared work folder and read it
+    back: later steps read the stored rows instead of recomputing (and
+    re-sampling) the lineage, and a lost executor cannot lose them."""
+    import uuid
+    spark = df.sparkSession
+    path = sub_dir(spark, "tables", f"{label}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
