@@ -67,20 +67,22 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """
     spark = uploads.sparkSession
     with duplicate_keys_last_wins(spark):
-        parsed = spread(uploads).withColumn("_v", F.expr("try_parse_json(payload)"))
-        kind = _kind(F.col("_v"))
-        as_array = F.expr("try_cast(_v AS ARRAY<VARIANT>)")
-        non_object = F.exists(as_array, lambda e: ~F.coalesce(_kind(e).startswith("OBJECT"), F.lit(False)))
+        parsed = (spread(uploads).withColumn("_v", F.expr("try_parse_json(payload)"))
+                  .withColumn("_arr", F.expr("try_cast(_v AS ARRAY<VARIANT>)")))
+        # Casts test the JSON type cheaply; describing the whole value's type
+        # would merge the types of every element.
+        is_object = lambda v: F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
         reason = (F.when(F.col("payload").isNull(), "null")
                   .when(F.col("_v").isNull(), "malformed")
-                  .when(kind.startswith("OBJECT"), F.lit(None))
-                  .when(kind.startswith("ARRAY") & (F.size(as_array) == 0), "empty")
-                  .when(kind.startswith("ARRAY") & ~non_object, F.lit(None))
+                  .when(is_object(F.col("_v")), F.lit(None))
+                  .when(F.col("_arr").isNull(), "not_object")
+                  .when(F.size("_arr") == 0, "empty")
+                  .when(F.forall("_arr", is_object), F.lit(None))
                   .otherwise("not_object"))
-        elements = (F.when(reason.isNotNull(), F.lit(None))
-                    .when(kind.startswith("OBJECT"), F.array(F.col("_v")))
-                    .otherwise(as_array))
-        return (parsed.withColumn("reason", reason).withColumn("elements", elements).drop("_v"))
+        elements = (F.when(F.col("reason").isNotNull(), F.lit(None))
+                    .when(F.col("_arr").isNull(), F.array(F.col("_v")))
+                    .otherwise(F.col("_arr")))
+        return (parsed.withColumn("reason", reason).withColumn("elements", elements).drop("_v", "_arr"))
 
 
 def raw_measure(values: dict[str, JsonValue]) -> Column:
@@ -148,37 +150,51 @@ def to_percent(raw: Column, scale: Column, config: EngineConfig = DEFAULT_CONFIG
 
 def with_upload_summary(parsed: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per upload: ``n_elements``, ``max_raw``, ``scale``, ``inserted`` (elements
-    that will be stored) and ``probes``, each element's raw measure and raw
-    epoch, computed in one pass over the element array and reused after the
-    explode."""
+    that will be stored), ``rejected_pos`` and ``raws`` (each element's raw
+    measure, reused after the explode).
+
+    Array lambdas are interpreted and share no subexpressions, so each stage
+    below computes its values once into struct fields for the next. An
+    element can only be rejected through a numeric epoch (ISO text cannot
+    pass year 9999), so no time text is parsed here.
+    """
     keys = MVC_KEYS + ("timestamp", "ts")
 
     def probe_keys(e):
-        # Lambdas are not code-generated and share no subexpressions, so each
-        # key is probed exactly once here and only read back below.
         out = []
         for i, k in enumerate(keys):
-            jv = inline(field(e, k))
-            out.append(F.struct(jv.kind.alias("kind"), jv.text.alias("text"), jv.number.alias("number"),
-                                jv.flag.alias("flag"), jv.raw.alias("raw")).alias(f"k{i}"))
+            v = field(e, k)
+            out.append(F.struct(F.schema_of_variant(v).alias("kind"),
+                                F.try_variant_get(v, "$", "string").alias("text"),
+                                F.try_variant_get(v, "$", "double").alias("number"),
+                                F.try_variant_get(v, "$", "boolean").alias("flag"),
+                                v.alias("raw")).alias(f"k{i}"))
         return F.struct(*out)
 
-    def from_probes(p):
+    def as_json(p, i):
         # Struct field names ignore case, so keys are addressed by position.
-        jv = {k: JsonValue(p[f"k{i}"]["kind"], p[f"k{i}"]["text"], p[f"k{i}"]["number"],
-                           p[f"k{i}"]["flag"], p[f"k{i}"]["raw"]) for i, k in enumerate(keys)}
-        return F.struct(raw_measure(jv).alias("raw"),
-                        resolve_epoch(jv["timestamp"], jv["ts"], F.col("received_at")).alias("epoch"))
-
-    probed = (parsed.withColumn("_probed", F.transform("elements", probe_keys))
-              .withColumn("probes", F.transform("_probed", from_probes)).drop("_probed"))
-    rejected_pos = F.filter(
-        F.transform("probes", lambda p, i: F.when(is_rejected(p["epoch"], config), i)),
-        lambda i: i.isNotNull())
-    return (probed
-            .withColumn("rejected_pos", rejected_pos)
+        k = p[f"k{i}"]
+        return JsonValue(k["kind"], k["text"], k["number"], k["flag"], k["raw"])
+
+    def numbers(p):
+        jv = [as_json(p, i) for i in range(len(keys))]
+        stamp, raw_ts = jv[len(MVC_KEYS)], jv[len(MVC_KEYS) + 1]
+        use_stamp = json_truthy(stamp)
+        source_numeric = F.when(use_stamp, is_numeric(stamp.kind)).otherwise(is_numeric(raw_ts.kind))
+        source_number = F.when(use_stamp, stamp.number).otherwise(raw_ts.number)
+        return F.struct(*[json_number(jv[i]).alias(f"m{i}") for i in range(len(MVC_KEYS))],
+                        (source_numeric & is_rejected(source_number, config)).alias("rejected"))
+
+    staged = (parsed.withColumn("_probed", F.transform("elements", probe_keys))
+              .withColumn("_numbers", F.transform("_probed", numbers)).drop("_probed"))
+    raws = F.transform("_numbers", lambda n: F.coalesce(*[n[f"m{i}"] for i in range(len(MVC_KEYS))]))
+    rejected_pos = F.filter(F.transform("_numbers", lambda n, i: F.when(n["rejected"], i)),
+                            lambda i: i.isNotNull())
+    return (staged
+            .withColumn("raws", raws)
+            .withColumn("rejected_pos", rejected_pos).drop("_numbers")
             .withColumn("n_elements", F.size("elements"))
-            .withColumn("max_raw", F.array_max(F.transform("probes", lambda p: p["raw"])))
+            .withColumn("max_raw", F.array_max("raws"))
             .withColumn("scale", F.when(F.col("reason").isNull(), scale_of(F.col("max_raw"), config)))
             .withColumn("inserted", F.when(F.col("reason").isNull(),
                                            F.col("n_elements") - F.size("rejected_pos"))
@@ -187,30 +203,29 @@ def with_upload_summary(parsed: DataFrame, config: EngineConfig = DEFAULT_CONFIG
 
 def explode_elements(summarised: DataFrame) -> DataFrame:
     """One row per element of each accepted upload: ``pos`` from 0, the element,
-    its probed ``raw_mvc`` and ``ts``, and ``seq``, its 1-based rank among the
-    upload's stored elements."""
+    its ``raw_mvc``, and ``seq``, its 1-based rank among the upload's stored
+    elements."""
     rows = (summarised.where(F.col("reason").isNull())
             .select("batch_id", "received_at", "n_elements", "scale", "rejected_pos",
-                    F.posexplode(F.arrays_zip("elements", "probes")).alias("pos", "_z"))
+                    F.posexplode(F.arrays_zip("elements", "raws")).alias("pos", "_z"))
             .select("batch_id", "received_at", "n_elements", "scale", "rejected_pos", "pos",
-                    F.col("_z.elements").alias("element"), F.col("_z.probes.raw").alias("raw_mvc"),
-                    F.col("_z.probes.epoch").alias("ts")))
+                    F.col("_z.elements").alias("element"), F.col("_z.raws").alias("raw_mvc")))
     earlier_rejects = F.size(F.filter("rejected_pos", lambda r: r < F.col("pos")))
     return rows.withColumn("seq", (F.col("pos") + 1 - earlier_rejects).cast("long")).drop("rejected_pos")
 
 
 def resolve_elements(elements: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """All per-element fields: raw_mvc, rms, worker_id, type, ts, timestamp,
-    rejected and percent_mvc. Each remaining key is probed once into plain
-    columns."""
+    """All per-element fields: rms, worker_id, type, ts, timestamp, rejected
+    and percent_mvc. Each remaining key is probed once into plain columns."""
     df = elements
     values: dict[str, JsonValue] = {}
-    for i, key in enumerate(RMS_KEYS + ("worker_id", "type")):
+    for i, key in enumerate(RMS_KEYS + ("worker_id", "type", "timestamp", "ts")):
         df, values[key] = probe(df, f"_k{i}", field(F.col("element"), key))
     resolved = (df
                 .withColumn("rms", rms_value(values))
                 .withColumn("worker_id", resolve_worker(values["worker_id"], config))
-                .withColumn("type", json_text(values["type"])))
+                .withColumn("type", json_text(values["type"]))
+                .withColumn("ts", resolve_epoch(values["timestamp"], values["ts"], F.col("received_at"))))
     probes = [c for c in resolved.columns if c.startswith("_k")]
     return (resolved.drop(*probes)
             .withColumn("rejected", is_rejected(F.col("ts"), config))

@@ -28,7 +28,7 @@ def _floor_div(m: Column, step: int) -> Column:
 
 
 def grid_ranges(history: DataFrame, keys: Sequence[str] = ("worker_id",),
-                config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
+                config: EngineConfig = DEFAULT_CONFIG, carry: Sequence[str] = ()) -> DataFrame:
     """One row per reading with the grid indices ``[lo, hi]`` it fills.
 
     A grid instant takes the latest reading at or before it (equal times: the
@@ -38,7 +38,7 @@ def grid_ranges(history: DataFrame, keys: Sequence[str] = ("worker_id",),
     one step apart, their times are floored to the grid first. Adds
     ``grid_points`` (kept instants), ``grid_end`` (last index) and
     ``grid_peak`` (largest value on the grid) per key; rows with empty
-    ranges are dropped.
+    ranges are dropped. ``carry`` names per-key columns to keep.
     """
     step = config.grid_step_micros
     by_time = Window.partitionBy(*keys).orderBy("event_time", "id")
@@ -59,7 +59,7 @@ def grid_ranges(history: DataFrame, keys: Sequence[str] = ("worker_id",),
             .withColumn("grid_points", F.sum(F.col("hi") - F.col("lo") + 1).over(per_key))
             .withColumn("grid_end", F.max("hi").over(per_key))
             .withColumn("grid_peak", F.max("percent_mvc").over(per_key))
-            .select(*keys, "id", "lo", "hi", "percent_mvc", "grid_points", "grid_end", "grid_peak"))
+            .select(*keys, "id", "lo", "hi", "percent_mvc", "grid_points", "grid_end", "grid_peak", *carry))
 
 
 def grid_time(index: Column, config: EngineConfig = DEFAULT_CONFIG) -> Column:

@@ -4,12 +4,15 @@ Every report runs for all requested workers at once. Requested ids are
 resolved, de-duplicated and semi-joined to the history before the per-worker
 top-N, so only requested workers are ranked; Spark broadcasts the id list
 when its measured size is under the broadcast threshold and shuffles it
-otherwise. Reports take a scorer: the trained forest, or the threshold rule.
+otherwise. The newest rows of each worker (at most a few hundred per worker,
+far fewer than the history) are written once to the shared work folder, and
+every branch of a report reads them from there. Reports take a scorer: the
+trained forest, or the threshold rule.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from myoflow.config import (
@@ -18,6 +21,7 @@ from myoflow.config import (
 )
 from myoflow.functions import resolve_requested_id
 from myoflow.model.risk_model import Scorer
+from myoflow.session import materialize
 from myoflow.operators.features import fatigue_features
 from myoflow.operators.history import latest_n, worker_history
 from myoflow.operators.risk import decode_risk
@@ -67,7 +71,7 @@ def status_report(readings: DataFrame, ids: DataFrame, scorer: Scorer,
     Workers with no rows are reported as '無資料' and low risk, with one row as
     '資料不足' and low risk; risk columns come from the scorer only when ok.
     """
-    latest = latest_n(_history_of(readings, ids, config), config.status_rows)
+    latest = materialize(latest_n(_history_of(readings, ids, config), config.status_rows), "latest")
     scored = decode_risk(scorer(fatigue_features(latest, KEYS, config)))
     summary = _row_summary(latest)
     ok = F.col("status") == STATUS_OK
@@ -124,17 +128,20 @@ def forecast_report(readings: DataFrame, ids: DataFrame, scorer: Scorer,
     """
     n_rows = rows or config.forecast_rows
     gate = config.min_forecast_rows if min_rows is None else min_rows
-    latest = latest_n(_history_of(readings, ids, config, extra=()), n_rows)
-    counts = latest.groupBy("worker_id").agg(F.count(F.lit(1)).alias("n_rows"),
-                                             F.max("event_time").alias("last_update"))
-    ranges, tail, fits = _grid_of(latest, config)
+    per_worker = Window.partitionBy("worker_id")
+    latest = materialize(
+        latest_n(_history_of(readings, ids, config, extra=()), n_rows)
+        .withColumn("n_rows", F.count(F.lit(1)).over(per_worker))
+        .withColumn("last_update", F.max("event_time").over(per_worker)), "latest")
+    counts = latest.groupBy("worker_id").agg(F.max("n_rows").alias("n_rows"),
+                                             F.max("last_update").alias("last_update"))
+    ranges = grid_ranges(latest, KEYS, config, carry=("n_rows",))
     points = ranges.groupBy("worker_id").agg(F.max("grid_points").alias("grid_points"))
-    ok_ids = (counts.where(F.col("n_rows") >= gate).select("worker_id")
-              .join(fits.select("worker_id"), "worker_id", "left_semi"))
-    ok_tail = tail.join(ok_ids, "worker_id", "left_semi")
-    ok_fits = fits.join(ok_ids, "worker_id", "left_semi")
-    classes = _classes_by_horizon(scorer(horizon_features(ok_tail, ok_fits, config)), config)
-    forecasts = ok_fits.select("worker_id", forecast_values(config).alias("forecast"))
+    eligible = ranges.where((F.col("n_rows") >= gate) & (F.col("grid_points") >= config.history_length))
+    tail = grid_tail(eligible, KEYS, config)
+    fits = linear_fit(tail, KEYS)
+    classes = _classes_by_horizon(scorer(horizon_features(tail, fits, config)), config)
+    forecasts = fits.select("worker_id", forecast_values(config).alias("forecast"))
     n = F.coalesce(F.col("n_rows"), F.lit(0))
     status = (F.when(n < gate, "refused")
               .when(F.coalesce(F.col("grid_points"), F.lit(0)) < config.history_length, "insufficient")
@@ -158,7 +165,7 @@ def worker_summary(readings: DataFrame, scorer: Scorer,
     the same newest ``status_rows`` rows (no row-count gate; null under
     ``history_length`` grid points)."""
     ids = stored_ids(readings)
-    latest = latest_n(_history_of(readings, None, config, extra=()), config.status_rows)
+    latest = materialize(latest_n(_history_of(readings, None, config, extra=()), config.status_rows), "latest")
     counts = latest.groupBy("worker_id").agg(F.count(F.lit(1)).alias("n_rows"),
                                              F.max("event_time").alias("last_update"))
     labels = decode_risk(scorer(fatigue_features(latest, KEYS, config))).select("worker_id", "risk_label")
