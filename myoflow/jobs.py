@@ -7,7 +7,7 @@ risk model load it from, or train it into, ``model_location(spark)``.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from myoflow.config import DEFAULT_CONFIG, FEATURE_COLUMNS
@@ -15,7 +15,7 @@ from myoflow.model.risk_model import (
     ForestParams, load_or_train_model, model_scorer, rule_scorer, score_risk,
     train_validation_split, training_table,
 )
-from myoflow.operators.features import adaptive_window, fatigue_features, latest_reading
+from myoflow.operators.features import adaptive_window, latest_reading
 from myoflow.operators.history import (
     drop_invalid_readings, exclude_heartbeats, latest_n, worker_history,
 )
@@ -146,16 +146,12 @@ def training_table_job(spark, base_dir):
 
 
 def train_validation_split_job(spark, base_dir):
-    return train_validation_split(training_job_table(spark, base_dir)).select("id", "split")
-
-
-def training_job_table(spark, base_dir):
-    return training_table(read_table(spark, base_dir, "feature_ranges"))
+    return train_validation_split(training_table_job(spark, base_dir)).select("id", "split")
 
 
 def _validation_scores(spark, base_dir):
     model, _ = risk_model(spark, base_dir)
-    validation = (train_validation_split(training_job_table(spark, base_dir))
+    validation = (train_validation_split(training_table_job(spark, base_dir))
                   .where(F.col("split") == "validation"))
     return score_risk(validation, model)
 
@@ -362,8 +358,8 @@ def ingest_receipts_job(spark, base_dir):
     legacy = read_table(spark, base_dir, "legacy_readings")
     stored = conform(readings).unionByName(conform(legacy))
     floor = ingest_plans.id_floor(readings, legacy)
-    # The new rows feed three branches; writing them once keeps the joins cheap.
-    new_rows = materialize(ingest_plans.new_upload_rows(_uploads(spark, base_dir), floor, CFG), "new-rows")
+    # The new rows are read from the parsed elements written once by new_upload_rows.
+    new_rows = ingest_plans.new_upload_rows(_uploads(spark, base_dir), floor, CFG)
     return ingest_receipts(stored, new_rows, _model_scorer(spark, base_dir), CFG)
 
 
@@ -401,7 +397,8 @@ def record_count_job(spark, base_dir):
 
 
 def scan_workers_job(spark, base_dir):
-    return _readings(spark, base_dir).join(_requests(spark, base_dir), "worker_id", "left_semi")
+    readings = _readings(spark, base_dir)
+    return readings.join(_requests(spark, base_dir), "worker_id", "left_semi").select(*readings.columns)
 
 
 def delete_workers_job(spark, base_dir):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from myoflow.config import DEFAULT_CONFIG, EngineConfig
 from myoflow.functions import (
-    JsonValue, epoch_seconds, inline, json_number, json_text, json_truthy, parse_iso_instant,
+    JsonValue, epoch_seconds, json_number, json_text, json_truthy, parse_iso_instant,
     probe, strip_whitespace,
 )
 from myoflow.functions.values import is_numeric

@@ -5,7 +5,6 @@ import math
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from myoflow.operators import ingest as ing
 from myoflow.plans import ingest as plans

@@ -1,9 +1,7 @@
 """Streams equal the batch results, across micro-batch splits and restarts."""
 
-import datetime as dt
 import uuid
 
-import pandas as pd
 from pyspark.sql import functions as F
 
 from myoflow.model.risk_model import load_or_train_model
@@ -14,7 +12,7 @@ from myoflow.sources import read_table
 from myoflow.sources.store import ReadingsStore
 from myoflow.sources.tables import SCHEMAS
 from myoflow.streaming.ingest_stream import (
-    read_quarantine, start_ingest_stream, stored_upload_rows, upload_stream,
+    read_quarantine, start_ingest_stream, stored_upload_rows,
 )
 from myoflow.streaming.risk_stream import latest_risk, start_risk_stream
 from tests.builders import readings, series
