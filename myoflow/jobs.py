@@ -354,13 +354,14 @@ def append_readings_job(spark, base_dir):
 
 
 def ingest_receipts_job(spark, base_dir):
+    """Receipts of every upload as of that upload: the stored readings plus the
+    rows of uploads up to it. Older-format rows only raise the id floor."""
     readings = _readings(spark, base_dir)
     legacy = read_table(spark, base_dir, "legacy_readings")
-    stored = conform(readings).unionByName(conform(legacy))
     floor = ingest_plans.id_floor(readings, legacy)
     # The new rows are read from the parsed elements written once by new_upload_rows.
     new_rows = ingest_plans.new_upload_rows(_uploads(spark, base_dir), floor, CFG)
-    return ingest_receipts(stored, new_rows, _model_scorer(spark, base_dir), CFG)
+    return ingest_receipts(conform(readings), new_rows, _model_scorer(spark, base_dir), CFG)
 
 
 def validate_readings_job(spark, base_dir):
