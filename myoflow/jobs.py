@@ -198,8 +198,7 @@ def status_rule_scored_job(spark, base_dir):
 
 
 def fleet_status_job(spark, base_dir):
-    readings = _readings(spark, base_dir)
-    return reports.status_report(readings, reports.stored_ids(readings),
+    return reports.status_report(_readings(spark, base_dir), None,
                                  _model_scorer(spark, base_dir), CFG).select(*reports.STATUS_COLUMNS)
 
 
@@ -214,9 +213,7 @@ def forecast_rule_scored_job(spark, base_dir):
 
 
 def fleet_forecast_job(spark, base_dir):
-    readings = _readings(spark, base_dir)
-    return reports.forecast_report(readings, reports.stored_ids(readings),
-                                   _model_scorer(spark, base_dir), CFG)
+    return reports.forecast_report(_readings(spark, base_dir), None, _model_scorer(spark, base_dir), CFG)
 
 
 def worker_summary_job(spark, base_dir):

@@ -64,14 +64,16 @@ def _status(n_rows) -> F.Column:
     return (F.when(n == 0, STATUS_NO_DATA).when(n == 1, STATUS_INSUFFICIENT).otherwise(STATUS_OK))
 
 
-def status_report(readings: DataFrame, ids: DataFrame, scorer: Scorer,
+def status_report(readings: DataFrame, ids: DataFrame | None, scorer: Scorer,
                   config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Status, risk and last reading of each id, from its newest ``status_rows`` rows.
 
     Workers with no rows are reported as '無資料' and low risk, with one row as
     '資料不足' and low risk; risk columns come from the scorer only when ok.
+    ``ids=None`` reports every stored worker without filtering the history.
     """
     latest = materialize(latest_n(_history_of(readings, ids, config), config.status_rows), "latest")
+    ids = stored_ids(readings) if ids is None else ids
     scored = decode_risk(scorer(fatigue_features(latest, KEYS, config)))
     summary = _row_summary(latest)
     ok = F.col("status") == STATUS_OK
@@ -117,14 +119,15 @@ def _classes_by_horizon(scored: DataFrame, config: EngineConfig) -> DataFrame:
                    .alias(f"risk_class_{h}") for h in config.horizons]))
 
 
-def forecast_report(readings: DataFrame, ids: DataFrame, scorer: Scorer,
+def forecast_report(readings: DataFrame, ids: DataFrame | None, scorer: Scorer,
                     config: EngineConfig = DEFAULT_CONFIG, rows: int | None = None,
                     min_rows: int | None = None) -> DataFrame:
     """Forecast of each id's next ``forecast_horizon`` minutes and its risk at each horizon.
 
     'refused' under ``min_forecast_rows`` rows, 'insufficient' under
     ``history_length`` grid points, else 'ok' with the straight-line forecast
-    ('naive') and the scorer's class at each horizon.
+    ('naive') and the scorer's class at each horizon. ``ids=None`` reports
+    every stored worker without filtering the history.
     """
     n_rows = rows or config.forecast_rows
     gate = config.min_forecast_rows if min_rows is None else min_rows
@@ -133,6 +136,7 @@ def forecast_report(readings: DataFrame, ids: DataFrame, scorer: Scorer,
         latest_n(_history_of(readings, ids, config, extra=()), n_rows)
         .withColumn("n_rows", F.count(F.lit(1)).over(per_worker))
         .withColumn("last_update", F.max("event_time").over(per_worker)), "latest")
+    ids = stored_ids(readings) if ids is None else ids
     counts = latest.groupBy("worker_id").agg(F.max("n_rows").alias("n_rows"),
                                              F.max("last_update").alias("last_update"))
     ranges = grid_ranges(latest, KEYS, config, carry=("n_rows",))
