@@ -127,6 +127,7 @@ def test_scan_and_delete_workers(spark):
     assert report.deleted.tolist() == [3, 0, 0, 1] and report.worker_id.tolist()[3] == "user001"
     store.delete_workers(report[["worker_id"]].pipe(spark.createDataFrame))
     assert sorted(store.read().toPandas().worker_id) == ["y"]
+    assert sorted(r.worker_id for r in spark.read.parquet(store.delete_feed).collect()) == ["nobody", "user001", "x"]
 
 
 def test_strict_readings(spark):
