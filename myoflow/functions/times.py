@@ -11,6 +11,7 @@ ISO_PATTERN = (r"^\d{4}-\d{2}-\d{2}"
                r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$")
 _HAS_TIME = r"^\d{4}-\d{2}-\d{2}[T ]"
 _HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=$|Z|[+-])"
 
 
 def parse_iso_instant(text: Column) -> Column:
@@ -21,7 +22,8 @@ def parse_iso_instant(text: Column) -> Column:
     session time zone. Impossible dates give null.
     """
     with_time = F.when(text.rlike(_HAS_TIME), text).otherwise(F.concat(text, F.lit("T00:00:00")))
-    zoned = F.when(with_time.rlike(_HAS_ZONE), with_time).otherwise(F.concat(with_time, F.lit("+00:00")))
+    with_seconds = F.regexp_replace(with_time, _NO_SECONDS, "$1:00")
+    zoned = F.when(with_seconds.rlike(_HAS_ZONE), with_seconds).otherwise(F.concat(with_seconds, F.lit("+00:00")))
     return F.when(text.rlike(ISO_PATTERN), zoned.try_cast("timestamp"))
 
 
