@@ -120,8 +120,8 @@ def resolve_epoch(stamp: JsonValue, raw_ts: JsonValue, received_at: Column) -> C
 
 
 def is_rejected(epoch: Column, config: EngineConfig = DEFAULT_CONFIG) -> Column:
-    """An element whose time lies after the last representable second."""
-    return epoch >= F.lit(config.latest_epoch + 1)
+    """An element whose time lies after 9999-12-31T23:59:59 UTC."""
+    return epoch > F.lit(config.latest_epoch)
 
 
 def repair_time(epoch: Column, received_at: Column, config: EngineConfig = DEFAULT_CONFIG) -> Column:
