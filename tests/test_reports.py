@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from myoflow.config import STATUS_INSUFFICIENT, STATUS_NO_DATA
@@ -10,7 +11,8 @@ from myoflow.operators.features import fatigue_features
 from myoflow.operators.history import latest_n, worker_history
 from myoflow.plans import ingest as plans
 from myoflow.plans import reports
-from myoflow.plans.receipts import ingest_receipts
+from myoflow.config import EngineConfig
+from myoflow.plans.receipts import ingest_receipts, receipt_keys, receipt_windows
 from myoflow.plans.timeline import risk_asof_timeline
 from myoflow.sources.store import conform
 from tests.builders import readings, series
@@ -36,7 +38,9 @@ def upload_frame(spark, rows):
     return spark.createDataFrame(rows, "batch_id long, received_at timestamp, payload string")
 
 
-def test_receipts_match_a_brute_force_replay(spark):
+@pytest.mark.parametrize("block_rows,newest", [(4096, 120), (1, 120), (2, 3), (3, 3), (1, 2)])
+def test_receipts_match_a_brute_force_replay(spark, block_rows, newest):
+    cfg = EngineConfig(status_rows=newest)
     base = dt.datetime(2025, 10, 1, 8, 0, tzinfo=dt.timezone.utc)
     stored = readings(spark, series("a", [60, 58, 57, 55], step_minutes=1) + [("b", 0, 30)])
 
@@ -51,26 +55,37 @@ def test_receipts_match_a_brute_force_replay(spark):
         (4, base + dt.timedelta(hours=4), body("c", [0], [20])),
         (5, base + dt.timedelta(hours=5), '[{"worker_id":"a","percent_mvc":1},{"worker_id":"c","percent_mvc":30,'
                                           '"timestamp":"%s"}]' % (base + dt.timedelta(minutes=1)).isoformat()),
+        (6, base + dt.timedelta(hours=6), body("a", [20 + i for i in range(7)], [40 + i for i in range(7)])),
+        (7, base + dt.timedelta(hours=7), body("a", [15, 16, 30], [70, 71, 35])),
     ])
     new_rows = plans.new_upload_rows(ups, 100)
-    got = ingest_receipts(conform(stored), new_rows, rule_scorer).orderBy("batch_id").toPandas()
+    got_windows = receipt_windows(conform(stored), new_rows, receipt_keys(new_rows), cfg, block_rows).cache()
+    got = ingest_receipts(conform(stored), new_rows, rule_scorer, cfg, block_rows=block_rows) \
+        .orderBy("batch_id").toPandas()
     everything = conform(stored).unionByName(new_rows.select(*conform(stored).columns)).cache()
     last = new_rows.groupBy("batch_id").agg(F.max_by(F.struct("worker_id", "id"), "pos").alias("l")).collect()
     for r in sorted(last, key=lambda r: r.batch_id):
         asof = everything.where((F.col("id") <= r.l.id) & (F.col("worker_id") == r.l.worker_id))
-        latest = latest_n(worker_history(asof), 120)
+        latest = latest_n(worker_history(asof), newest)
         n = latest.count()
         row = got[got.batch_id == r.batch_id].iloc[0]
         assert row.worker_id == r.l.worker_id
         if n < 2:
             assert row.risk_status == ("none" if n == 0 else "insufficient")
             continue
-        expected = rule_scorer(fatigue_features(latest)).first()
+        expected = rule_scorer(fatigue_features(latest, config=cfg)).first()
         assert row.risk_status == "ok" and row.risk_level == expected.risk_class + 1
-    assert got.inserted.tolist() == [2, 1, 2, 1, 2]
+        feats = fatigue_features(receipt_rows(got_windows, r.batch_id), ("batch_id",), cfg).first()
+        for c in ("current_mvc", "total_change", "change_rate", "avg_mvc", "std_mvc"):
+            assert abs(getattr(feats, c) - getattr(expected, c)) < 1e-9, (r.batch_id, c)
+    assert got.inserted.tolist() == [2, 1, 2, 1, 2, 7, 3]
     assert got.risk_status.tolist()[3] == "insufficient" and got.risk_color.tolist()[3] == "#95a5a6"
 
 
+def receipt_rows(windows, batch_id):
+    return windows.where((F.col("batch_id") == batch_id) & F.col("id").isNotNull())
+
+
 def test_hourly_timeline_matches_direct_computation(spark):
     rows = series("w", [50 + (i % 9) - i * 0.2 for i in range(300)], step_minutes=0.75)
     df = readings(spark, rows)
