@@ -35,33 +35,37 @@ RESULTS_DDL = ("worker_id string, epoch long, deleted boolean, current_mvc doubl
                "prob_low double, prob_medium double, prob_high double")
 
 
+def _newest(ids: np.ndarray, micros: np.ndarray, values: np.ndarray, limit: int):
+    order = np.lexsort((ids, micros))[::-1][:limit]
+    return ids[order], micros[order], values[order]
+
+
 def _buffer_update(limit: int):
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         worker = key[0]
         if state.exists:
-            ids, micros, values = state.get
-            ids, micros, values = list(ids), list(micros), list(values)
+            ids, micros, values = (np.asarray(a, dtype=t) for a, t in zip(state.get, ("int64", "int64", "float64")))
         else:
-            ids, micros, values = [], [], []
+            ids, micros, values = (np.empty(0, dtype=t) for t in ("int64", "int64", "float64"))
         deleted = False
+        # Spark hands a worker's rows over in Arrow chunks; trimming after each
+        # chunk keeps memory at one chunk plus the buffer.
         for pdf in batches:
             if bool(pdf["op"].eq("delete").any()):
                 # Rows reaching the same micro-batch as the delete are dropped with it.
-                ids, micros, values, deleted = [], [], [], True
+                ids, micros, values = (np.empty(0, dtype=t) for t in ("int64", "int64", "float64"))
+                deleted = True
                 continue
-            ids += pdf["id"].tolist()
-            micros += pdf["micros"].tolist()
-            values += pdf["percent_mvc"].tolist()
-        if deleted and not ids:
+            ids, micros, values = _newest(
+                np.concatenate([ids, pdf["id"].to_numpy(dtype="int64")]),
+                np.concatenate([micros, pdf["micros"].to_numpy(dtype="int64")]),
+                np.concatenate([values, pdf["percent_mvc"].to_numpy(dtype="float64")]), limit)
+        if deleted and len(ids) == 0:
             state.remove()
             yield pd.DataFrame({"worker_id": [worker], "id": [None], "event_time": [None],
                                 "percent_mvc": [None], "deleted": [True]})
             return
-        order = np.lexsort((np.asarray(ids, dtype="int64"), np.asarray(micros, dtype="int64")))[::-1][:limit]
-        ids = [int(ids[i]) for i in order]
-        micros = [int(micros[i]) for i in order]
-        values = [float(values[i]) for i in order]
-        state.update((ids, micros, values))
+        state.update((ids.tolist(), micros.tolist(), values.tolist()))
         yield pd.DataFrame({"worker_id": worker, "id": ids,
                             "event_time": pd.to_datetime(micros, unit="us", utc=True),
                             "percent_mvc": values, "deleted": False})
