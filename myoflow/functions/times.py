@@ -46,3 +46,10 @@ def grid_ceil(ts: Column, step_micros: int) -> Column:
 
 def grid_instant(index: Column, step_micros: int) -> Column:
     return F.timestamp_micros(index * F.lit(step_micros))
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the whole UTC hour holding ``ts``, whatever the session time zone."""
+    hour = 3_600_000_000
+    m = F.unix_micros(ts)
+    return F.timestamp_micros(m - F.pmod(m, F.lit(hour)))

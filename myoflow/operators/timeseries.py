@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from myoflow.config import DEFAULT_CONFIG, EngineConfig
+from myoflow.functions.times import utc_hour
 from myoflow.operators.history import HISTORY_SQL, LATEST_SQL
 
 
@@ -180,16 +181,15 @@ def extend_history(ranges: DataFrame, fits: DataFrame, keys: Sequence[str] = ("w
             .select(*keys, F.col("horizon").cast("int"), "grid_time", "percent_mvc", "is_forecast"))
 
 
-def monotone_envelope(history: DataFrame, keys: Sequence[str] = ("worker_id",),
-                      chunk: str = "hour") -> DataFrame:
+def monotone_envelope(history: DataFrame, keys: Sequence[str] = ("worker_id",)) -> DataFrame:
     """Running minimum of ``percent_mvc`` in (event_time, id) order per key.
 
     A running minimum is associative, so it is computed in two levels: within
-    (key, time chunk) partitions, then combined with the minimum of all
-    earlier chunks. A worker holding a large share of the rows is thereby
+    (key, UTC hour) partitions, then combined with the minimum of all
+    earlier hours. A worker holding a large share of the rows is thereby
     spread over many tasks instead of one sorted partition.
     """
-    with_chunk = history.withColumn("_chunk", F.date_trunc(chunk, "event_time"))
+    with_chunk = history.withColumn("_chunk", utc_hour(F.col("event_time")))
     within = Window.partitionBy(*keys, "_chunk").orderBy("event_time", "id") \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = with_chunk.withColumn("_local", F.min("percent_mvc").over(within))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from myoflow.config import DEFAULT_CONFIG, EngineConfig
+from myoflow.functions.times import utc_hour
 from myoflow.operators.features import fatigue_features
 from myoflow.operators.history import worker_history
 from myoflow.operators.risk import rule_class
@@ -23,7 +24,7 @@ from myoflow.operators.risk import rule_class
 
 def positioned_history(history: DataFrame) -> DataFrame:
     """Add ``hour`` and ``pos`` (1-based position in the worker's time order)."""
-    hourly = history.withColumn("hour", F.date_trunc("hour", "event_time"))
+    hourly = history.withColumn("hour", utc_hour(F.col("event_time")))
     counts = (hourly.groupBy("worker_id", "hour").agg(F.count(F.lit(1)).alias("n_hour"))
               .withColumn("end_pos", F.sum("n_hour").over(
                   Window.partitionBy("worker_id").orderBy("hour")

@@ -96,3 +96,17 @@ def test_hourly_timeline_matches_direct_computation(spark):
         assert abs(expect.current_mvc - r.current_mvc) < 1e-9 and abs(expect.total_change - r.total_change) < 1e-9
         assert abs(expect.change_rate - r.change_rate) < 1e-9 and abs(expect.std_mvc - r.std_mvc) < 1e-9
     assert len(got) == 4
+
+
+def test_hourly_timeline_ignores_the_session_time_zone(spark):
+    df = readings(spark, series("w", [50 + (i % 4) for i in range(200)], step_minutes=0.5))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    base = [(r.u, r.risk_class) for r in risk_asof_timeline(df).select(
+        F.unix_micros("hour_end").alias("u"), "risk_class").orderBy("u").collect()]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = [(r.u, r.risk_class) for r in risk_asof_timeline(df).select(
+            F.unix_micros("hour_end").alias("u"), "risk_class").orderBy("u").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert base == shifted and all(u % 3_600_000_000 == 0 for u, _ in base)
