@@ -9,22 +9,30 @@ from pyspark.sql import functions as F
 # space, with optional seconds, fraction and a 'Z' or +hh:mm offset.
 ISO_PATTERN = (r"^\d{4}-\d{2}-\d{2}"
                r"([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?$")
-_HAS_TIME = r"^\d{4}-\d{2}-\d{2}[T ]"
-_HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
-_NO_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?=$|Z|[+-])"
 
 
 def parse_iso_instant(text: Column) -> Column:
     """ISO-8601 text to an instant; null when the text is not ISO-8601.
 
-    Zone-less text means UTC and a bare date means its midnight. The zone is
-    made explicit before the cast, so the result does not depend on the
-    session time zone. Impossible dates give null.
+    Zone-less text means UTC and a bare date means its midnight. The text is
+    completed to date, time with seconds, and an explicit zone before the
+    cast, so the result does not depend on the session time zone. Impossible
+    dates give null. One pattern match validates the layout; the completion
+    steps then only look at fixed positions.
     """
-    with_time = F.when(text.rlike(_HAS_TIME), text).otherwise(F.concat(text, F.lit("T00:00:00")))
-    with_seconds = F.regexp_replace(with_time, _NO_SECONDS, "$1:00")
-    zoned = F.when(with_seconds.rlike(_HAS_ZONE), with_seconds).otherwise(F.concat(with_seconds, F.lit("+00:00")))
-    return F.when(text.rlike(ISO_PATTERN), zoned.try_cast("timestamp"))
+    # After validation: characters 1-10 are the date, 11 is 'T' or ' ', 12-16 are HH:mm.
+    with_time = F.when(F.length(text) == 10, F.concat(text, F.lit("T00:00:00"))).otherwise(text)
+    return F.when(text.rlike(ISO_PATTERN), _cast_utc(with_time))
+
+
+def _cast_utc(with_time: Column) -> Column:
+    no_seconds = (F.length(with_time) == 16) | (F.substring(with_time, 17, 1) != ":")
+    rest = F.substring(with_time, 17, 64)
+    with_seconds = F.when(no_seconds, F.concat(F.substring(with_time, 1, 16), F.lit(":00"), rest)) \
+        .otherwise(with_time)
+    zoned = F.when(with_seconds.endswith("Z") | F.substring(with_seconds, -6, 1).isin("+", "-"), with_seconds) \
+        .otherwise(F.concat(with_seconds, F.lit("+00:00")))
+    return zoned.try_cast("timestamp")
 
 
 def epoch_seconds(ts: Column) -> Column:
