@@ -40,22 +40,6 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(1_000_000.0)
 
 
-def grid_floor(ts: Column, step_micros: int) -> Column:
-    """Index of the grid instant at or before ``ts`` (exact integer arithmetic)."""
-    m = F.unix_micros(ts)
-    return ((m - F.pmod(m, F.lit(step_micros))) / F.lit(step_micros)).cast("long")
-
-
-def grid_ceil(ts: Column, step_micros: int) -> Column:
-    """Index of the grid instant at or after ``ts``."""
-    m = F.unix_micros(ts)
-    return grid_floor(ts, step_micros) + F.when(F.pmod(m, F.lit(step_micros)) != 0, 1).otherwise(0)
-
-
-def grid_instant(index: Column, step_micros: int) -> Column:
-    return F.timestamp_micros(index * F.lit(step_micros))
-
-
 def utc_hour(ts: Column) -> Column:
     """Start of the whole UTC hour holding ``ts``, whatever the session time zone."""
     hour = 3_600_000_000
