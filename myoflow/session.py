@@ -66,6 +66,9 @@ def sub_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark).rstrip("/"), *parts])
 
 
+_WRITTEN: list[str] = []
+
+
 def materialize(df, label: str):
     """Write ``df`` once as Parquet below the shared work folder and read it
     back: later steps read the stored rows instead of recomputing (and
@@ -74,4 +77,21 @@ def materialize(df, label: str):
     spark = df.sparkSession
     path = sub_dir(spark, "tables", f"{label}-{uuid.uuid4().hex[:12]}")
     df.write.parquet(path)
+    _WRITTEN.append(path)
     return spark.read.parquet(path)
+
+
+def release_tables(spark: SparkSession) -> int:
+    """Delete the intermediate tables this process wrote with ``materialize``.
+
+    Call it once the results that read them have been collected or written.
+    Only folders created here are removed. Returns how many were removed.
+    """
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    removed = 0
+    while _WRITTEN:
+        path = jvm.org.apache.hadoop.fs.Path(_WRITTEN.pop())
+        if path.getFileSystem(conf).delete(path, True):
+            removed += 1
+    return removed

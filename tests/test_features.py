@@ -86,3 +86,12 @@ def test_features_do_not_depend_on_input_order_or_partitioning(spark):
     shuffled = current_features(df.repartition(7).orderBy("percent_mvc")).toPandas() \
         .sort_values("worker_id").reset_index(drop=True)
     assert one.round(9).equals(shuffled.round(9))
+
+
+def test_intermediate_tables_are_released(spark):
+    from myoflow.session import materialize, release_tables
+    import myoflow.session as session
+    before = len(session._WRITTEN)
+    table = materialize(spark.range(5), "release-check")
+    assert table.count() == 5 and len(session._WRITTEN) == before + 1
+    assert release_tables(spark) >= 1 and session._WRITTEN == []
