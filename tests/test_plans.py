@@ -23,3 +23,17 @@ def test_scan_prunes_columns_and_pushes_the_heartbeat_filter(spark, data_root):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "rms" not in scan.split("ReadSchema")[1] and "ts:" not in scan.split("ReadSchema")[1]
     assert "PushedFilters" in scan
+
+
+def test_report_plans_stay_in_the_jvm(spark, data_root):
+    from myoflow.model.risk_model import rule_scorer
+    from myoflow.plans import reports
+    base = f"{data_root}/sf0.001"
+    readings = read_table(spark, base, "readings")
+    ids = reports.requested_ids(read_table(spark, base, "worker_requests"))
+    for df in (reports.status_report(readings, ids, rule_scorer),
+               reports.forecast_report(readings, ids, rule_scorer)):
+        plan = plan_of(df)
+        assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+    latest_plan = plan_of(reports.latest_n(reports._history_of(readings, ids, reports.DEFAULT_CONFIG), 120))
+    assert "WindowGroupLimit" in latest_plan
