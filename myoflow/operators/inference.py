@@ -2,8 +2,8 @@
 
 A sequence model takes a worker's last L grid values, scaled by a fitted
 one-column scaler, and returns forecast values in %MVC. The model is
-supplied by the caller as a ``make_predict_fn`` (the ``predict_batch_udf``
-contract): it is built once per Python worker and called on Arrow batches of
+supplied by the caller as a ``make_predict_fn`` (as ``predict_batch_udf``
+expects): it is built once per Python worker and called on Arrow batches of
 sequences, so inference runs where the data lies.
 """
 
@@ -27,7 +27,7 @@ def scaler_literals(scalers: DataFrame) -> F.Column:
     """The scaler table as an array literal of (scaler_id, offset, scale).
 
     Attaching every scaler to every sequence would otherwise need a join
-    without keys; the table is small by contract, and its size is checked.
+    without keys; a scaler table is a small parameter table, and its size is checked.
     """
     rows = scalers.select("scaler_id", "offset", "scale").orderBy("scaler_id").limit(MAX_SCALERS + 1).collect()
     if len(rows) > MAX_SCALERS:
