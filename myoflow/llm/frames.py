@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +47,24 @@ def slices(texts: Sequence[str], characters: int) -> Iterator[tuple[int, int]]:
         size += len(text) + 1
     if start < len(texts):
         yield start, len(texts)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder ``path`` in the store it names."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 in as few bytes as the largest needs; equal bytes of all
+    numbers stand together, which compresses well."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    planes = np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + planes.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    numbers = np.zeros((planes.shape[1], 8), np.uint8)
+    numbers[:, :data[0]] = planes.T
+    return numbers.view("<u8").ravel()
