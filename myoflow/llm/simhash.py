@@ -108,10 +108,12 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                      max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each near-copy group: the one of the smallest
-    id. Ids must be unique; a document without an id is kept. Columns stay as they are."""
+    id. Rows that repeat this id stay, and so do documents without an id. Columns
+    stay as they are."""
     groups = group_near_copies(docs, doc_id, text, shingle, max_bits)
     extra = unused(docs, "copy_id")
-    copies = groups.where("id <> component_id").select(F.col("id").alias(extra))
+    # Written first, so that Spark knows its size when it picks the join.
+    copies = materialize(groups.where("id <> component_id").select(F.col("id").alias(extra)), "copies")
     return docs.join(copies, docs[doc_id] == copies[extra], "left_anti")
 
 
