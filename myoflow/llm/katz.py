@@ -34,9 +34,9 @@ from myoflow.llm.tokens import Numbers
 from myoflow.session import materialize
 
 #: Characters of text in a block, unless one text is longer.
-BLOCK = 16_000_000
+BLOCK = 8_000_000
 #: Tokens of the corpus for each partition that counts.
-COUNTED = 4_000_000
+COUNTED = 2_000_000
 #: Counts up to this one are discounted by Good-Turing; larger ones lose as much as this one does.
 SMALL = 5
 _END = b""
