@@ -85,13 +85,22 @@ def json_truthy(jv: JsonValue) -> Column:
     return ~falsy
 
 
+def _plain_decimal(number: Column) -> Column:
+    """The shortest round-trip decimal without an exponent, with one fractional
+    digit at least. Numbers beyond 28 digits keep their exponent."""
+    text = number.cast("string")
+    plain = (F.when(F.abs(number) < 1, text.try_cast("decimal(38,37)").cast("string"))
+             .otherwise(text.try_cast("decimal(38,10)").cast("string")))
+    return F.when(text.contains("E"), F.coalesce(F.regexp_replace(plain, r"(\.\d+?)0+$", "$1"), text)).otherwise(text)
+
+
 def json_text(jv: JsonValue) -> Column:
     """Text: strings as is, integers as digits, other numbers as the shortest
     round-trip decimal ('7.0', '7.5'), booleans 'True'/'False', objects and
     arrays as JSON; null for an absent key or JSON null."""
     return (F.when(jv.kind == "STRING", jv.text)
             .when(_is_integral(jv.kind), F.try_variant_get(jv.raw, "$", "decimal(38,0)").cast("string"))
-            .when(is_numeric(jv.kind), jv.number.cast("string"))
+            .when(is_numeric(jv.kind), _plain_decimal(jv.number))
             .when(jv.kind == "BOOLEAN", F.when(jv.flag, "True").otherwise("False"))
             .when(jv.kind.startswith("ARRAY") | jv.kind.startswith("OBJECT"), F.to_json(jv.raw)))
 

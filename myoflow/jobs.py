@@ -369,15 +369,12 @@ def validate_readings_job(spark, base_dir):
 def ingest_strict_uploads_job(spark, base_dir):
     """Append accepted strict readings to the store; report each reading's outcome.
 
-    New ids start above the readings the store was seeded with; a store that
-    already holds such ids has taken this batch, so a rerun appends nothing.
+    Stored rows keep their request's id, so a rerun appends nothing and later
+    requests are added.
     """
     strict = read_table(spark, base_dir, "strict_uploads")
     store = _store_for(spark, base_dir, "strict")
-    floor = ingest_plans.id_floor(_readings(spark, base_dir),
-                                  read_table(spark, base_dir, "legacy_readings"))
-    if store.read().where(F.col("id") > F.lit(floor)).limit(1).count() == 0:
-        store.append(ingest_plans.new_strict_rows(strict, floor, CFG))
+    ingest_plans.ingest_strict(strict, store, read_table(spark, base_dir, "legacy_readings"), CFG)
     return ing.strict_readings(strict, CFG).drop("received_at")
 
 
@@ -426,7 +423,7 @@ def stream_ingest_job(spark, base_dir):
     key = _key(base_dir)
     store = ReadingsStore(spark, sub_dir(spark, "stores", f"stream-{key}"))
     query = start_ingest_stream(
-        spark, upload_stream(spark, base_dir, file_glob="uploads.parquet"), store,
+        spark, upload_stream(spark, f"{base_dir.rstrip('/')}/uploads.parque[t]"), store,
         sub_dir(spark, "quarantine", f"stream-{key}"), sub_dir(spark, "checkpoints", f"ingest-{key}"),
         config=CFG)
     query.awaitTermination()
@@ -439,8 +436,8 @@ def stream_risk_job(spark, base_dir):
     from myoflow.streaming.risk_stream import latest_risk, start_risk_stream
     key = _key(base_dir)
     model, _ = risk_model(spark, base_dir)
-    readings = (spark.readStream.schema(SCHEMAS["readings"])
-                .option("pathGlobFilter", "readings.parquet").parquet(base_dir))
+    # The pattern matches one name only; unlike a plain path, it may name a single file.
+    readings = spark.readStream.schema(SCHEMAS["readings"]).parquet(f"{base_dir.rstrip('/')}/readings.parque[t]")
     results = sub_dir(spark, "risk_results", key)
     query = start_risk_stream(spark, readings, model, results,
                               sub_dir(spark, "checkpoints", f"risk-{key}"), config=CFG)

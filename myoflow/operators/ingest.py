@@ -67,7 +67,9 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """
     spark = uploads.sparkSession
     with duplicate_keys_last_wins(spark):
-        parsed = (spread(uploads).withColumn("_v", F.expr("try_parse_json(payload)"))
+        # The end marker shows that the payload is one whole value with nothing after it.
+        parsed = (spread(uploads).withColumn("_all", F.expr("""try_cast(try_parse_json('[' || payload || ',"end"]') AS ARRAY<VARIANT>)"""))
+                  .withColumn("_v", F.when(F.size("_all") == 2, F.col("_all")[0])).drop("_all")
                   .withColumn("_arr", F.expr("try_cast(_v AS ARRAY<VARIANT>)")))
         # Casts test the JSON type cheaply; describing the whole value's type
         # would merge the types of every element.
@@ -155,8 +157,8 @@ def with_upload_summary(parsed: DataFrame, config: EngineConfig = DEFAULT_CONFIG
 
     Array lambdas are interpreted and share no subexpressions, so each stage
     below computes its values once into struct fields for the next. An
-    element can only be rejected through a numeric epoch (ISO text cannot
-    pass year 9999), so no time text is parsed here.
+    element can only be rejected through a numeric epoch, or through the text
+    of the last day that has a negative offset; no other time text is parsed here.
     """
     keys = MVC_KEYS + ("timestamp", "ts")
 
@@ -182,8 +184,11 @@ def with_upload_summary(parsed: DataFrame, config: EngineConfig = DEFAULT_CONFIG
         use_stamp = json_truthy(stamp)
         source_numeric = F.when(use_stamp, is_numeric(stamp.kind)).otherwise(is_numeric(raw_ts.kind))
         source_number = F.when(use_stamp, stamp.number).otherwise(raw_ts.number)
+        last_day = F.when(F.when(use_stamp, stamp.text).otherwise(raw_ts.text).startswith("9999-12-31"),
+                          F.when(use_stamp, stamp.text).otherwise(raw_ts.text))
         return F.struct(*[json_number(jv[i]).alias(f"m{i}") for i in range(len(MVC_KEYS))],
-                        (source_numeric & is_rejected(source_number, config)).alias("rejected"))
+                        F.when(last_day.isNotNull(), F.coalesce(is_rejected(epoch_seconds(parse_iso_instant(last_day)), config), F.lit(False)))
+                        .otherwise(source_numeric & is_rejected(source_number, config)).alias("rejected"))
 
     staged = (parsed.withColumn("_probed", F.transform("elements", probe_keys))
               .withColumn("_numbers", F.transform("_probed", numbers)).drop("_probed"))

@@ -69,8 +69,11 @@ def grid_time(index: Column, config: EngineConfig = DEFAULT_CONFIG) -> Column:
 
 def resample_ffill(ranges: DataFrame, keys: Sequence[str] = ("worker_id",),
                    config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Every kept grid instant with its forward-filled value."""
-    return (ranges.select(*keys, "percent_mvc", F.explode(F.sequence("lo", "hi")).alias("idx"))
+    """Every kept grid instant with its forward-filled value. Long gaps are cut
+    into stretches first, so no array grows with a gap's length in instants."""
+    stretch = 1440
+    return (ranges.select(*keys, "percent_mvc", "hi", F.explode(F.sequence("lo", "hi", F.lit(stretch).cast("long"))).alias("from"))
+            .select(*keys, "percent_mvc", F.explode(F.sequence("from", F.least("hi", F.col("from") + stretch - 1))).alias("idx"))
             .select(*keys, grid_time(F.col("idx"), config).alias("grid_time"), "percent_mvc"))
 
 

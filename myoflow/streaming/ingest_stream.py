@@ -29,11 +29,10 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], QUARANTINE_DDL)
 
 
-def upload_stream(spark: SparkSession, source: str, file_glob: str | None = None,
-                  files_per_batch: int | None = None) -> DataFrame:
+def upload_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """Uploads from the files in the folders that the pattern ``source`` matches,
+    or from matching files."""
     reader = spark.readStream.schema(SCHEMAS["uploads"])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source)
