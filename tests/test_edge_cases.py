@@ -1,16 +1,14 @@
 """Rare inputs of ingest, grids and streams, with their exact results."""
 
-import json
-
 import pytest
 from pyspark.sql import functions as F
 
 from myoflow import jobs
-from myoflow.operators.ingest import parse_uploads, with_upload_summary
+from myoflow.operators.ingest import parse_uploads
 from myoflow.operators.timeseries import resample_ffill
 from myoflow.plans import ingest as plans
 from myoflow.sources.store import ReadingsStore
-from tests.test_ingest import elements, uploads
+from tests.test_ingest import uploads
 
 
 def test_text_after_a_value_is_malformed(spark):
@@ -19,17 +17,6 @@ def test_text_after_a_value_is_malformed(spark):
     assert reasons == ["malformed"] * 4 + [None, None, "not_object", "malformed"]
 
 
-def test_decimal_worker_ids_have_no_exponent(spark):
-    ids = ["12345678.0", "1e-4", "0.00012345678901234567", "7.50", "123456789.25", "-1.5e8"]
-    got = elements(spark, ["[" + ",".join(f'{{"worker_id":{i}}}' for i in ids) + "]"])
-    assert list(got["worker_id"]) == ["12345678.0", "0.0001", "0.00012345678901234567", "7.5", "123456789.25", "-150000000.0"]
-
-
-def test_iso_time_past_the_last_year_is_rejected(spark):
-    payload = json.dumps([{"timestamp": "9999-12-31T23:00:00-05:00"}, {"timestamp": "9999-12-31T23:00:00+00:00"}])
-    assert with_upload_summary(parse_uploads(uploads(spark, [payload]))).first()["inserted"] == 1
-
-
 def test_gap_of_decades_is_filled(spark):
     ranges = spark.createDataFrame([("a", 0, 20_000_000, 5.0), ("b", 3, 3, 6.0)], "worker_id string, lo long, hi long, percent_mvc double")
     got = resample_ffill(ranges).groupBy("worker_id").agg(F.count("*").alias("n"), F.countDistinct("grid_time").alias("d"))

@@ -57,6 +57,8 @@ def test_receipts_match_a_brute_force_replay(spark, block_rows, newest):
                                           '"timestamp":"%s"}]' % (base + dt.timedelta(minutes=1)).isoformat()),
         (6, base + dt.timedelta(hours=6), body("a", [20 + i for i in range(7)], [40 + i for i in range(7)])),
         (7, base + dt.timedelta(hours=7), body("a", [15, 16, 30], [70, 71, 35])),
+        # A heartbeat is no history, but its receipt still tells the worker's risk.
+        (8, base + dt.timedelta(hours=8), '[{"worker_id":"a","percent_mvc":0,"type":"heartbeat"}]'),
     ])
     new_rows = plans.new_upload_rows(ups, 100)
     got_windows = receipt_windows(conform(stored), new_rows, receipt_keys(new_rows), cfg, block_rows).cache()
