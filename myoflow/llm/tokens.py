@@ -18,7 +18,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 #: Distinct words a process remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 150_000
 #: Ends each word for `tiktoken`, in place of the vocabulary's own word end.
 _END = "\0"
 _WORD_END = "</w>"
