@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from myoflow.config import DEFAULT_CONFIG, FEATURE_COLUMNS
 from myoflow.model.risk_model import (
-    ForestParams, load_or_train_model, model_scorer, rule_scorer, score_risk,
+    load_or_train_model, model_scorer, rule_scorer, score_risk, train_and_save_model,
     train_validation_split, training_table,
 )
 from myoflow.operators.features import adaptive_window, latest_reading
@@ -28,7 +28,7 @@ from myoflow.plans.current_risk import current_features, rule_risk_now
 from myoflow.plans.maintenance import delete_report
 from myoflow.plans.receipts import ingest_receipts
 from myoflow.plans.timeline import risk_asof_timeline
-from myoflow.session import materialize, sub_dir
+from myoflow.session import materialize, state_dir, sub_dir
 from myoflow.sources import read_table
 from myoflow.sources.tables import SCHEMAS
 from myoflow.sources.store import ReadingsStore, conform
@@ -39,12 +39,12 @@ KEYS = ("worker_id",)
 
 def model_location(spark: SparkSession) -> str | None:
     """Where the risk model is saved: ``myoflow.model.dir`` if set, else a
-    folder below the session's checkpoint folder; None when neither exists."""
+    folder beside the stores; None when there is no folder for them."""
     configured = spark.conf.get("myoflow.model.dir", None)
     if configured:
         return configured
     try:
-        return sub_dir(spark, "risk_model")
+        return state_dir(spark, "risk_model")
     except RuntimeError:
         return None
 
@@ -149,30 +149,30 @@ def train_validation_split_job(spark, base_dir):
     return train_validation_split(training_table_job(spark, base_dir)).select("id", "split")
 
 
-def _validation_scores(spark, base_dir):
-    model, _ = risk_model(spark, base_dir)
+def _validation_scores(spark, base_dir, model):
     validation = (train_validation_split(training_table_job(spark, base_dir))
                   .where(F.col("split") == "validation"))
     return score_risk(validation, model)
 
 
 def train_risk_model_job(spark, base_dir):
-    """Train (or reuse the saved) model and report its validation predictions."""
-    return _validation_scores(spark, base_dir).select(
+    """Train and save the model, and report its validation predictions."""
+    model = train_and_save_model(spark, read_table(spark, base_dir, "feature_ranges"), model_location(spark))
+    return _validation_scores(spark, base_dir, model).select(
         "id", F.col("label").cast("int"), F.col("risk_class").alias("predicted"),
         "prob_low", "prob_medium", "prob_high")
 
 
 def model_accuracy_job(spark, base_dir):
-    return (_validation_scores(spark, base_dir)
+    return (_validation_scores(spark, base_dir, risk_model(spark, base_dir)[0])
             .agg(F.count(F.lit(1)).alias("n_validation"),
                  F.avg((F.col("risk_class") == F.col("label")).cast("double")).alias("accuracy")))
 
 
 def load_or_train_model_job(spark, base_dir):
-    _, source = risk_model(spark, base_dir)
-    params = ForestParams()
-    return spark.createDataFrame([(source, params.num_trees, params.max_depth)],
+    model, source = risk_model(spark, base_dir)
+    forest = model.stages[-1]
+    return spark.createDataFrame([(source, forest.getNumTrees, forest.getMaxDepth())],
                                  "source string, n_trees int, max_depth int")
 
 
@@ -326,9 +326,7 @@ def normalize_readings_job(spark, base_dir):
 def _store_for(spark, base_dir, purpose: str) -> ReadingsStore:
     """A store below the work folder for the tables under ``base_dir``,
     seeded with their stored readings when first created."""
-    import hashlib
-    key = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-    store = ReadingsStore(spark, sub_dir(spark, "stores", f"{purpose}-{key}"))
+    store = ReadingsStore(spark, state_dir(spark, "stores", f"{purpose}-{_key(base_dir)}"))
     return store.create_if_absent(_readings(spark, base_dir))
 
 
@@ -340,8 +338,10 @@ def _ingest_into_store(spark, base_dir) -> ReadingsStore:
 
 
 def ingest_uploads_job(spark, base_dir):
-    """Append every new upload to the store; report each upload's outcome."""
+    """Append every new upload to the store and quarantine those rejected; report each upload's outcome."""
     _ingest_into_store(spark, base_dir)
+    ingest_plans.quarantine(ing.quarantine_uploads(_uploads(spark, base_dir)),
+                            state_dir(spark, "quarantine", f"uploads-{_key(base_dir)}"), "batch_id")
     return ing.upload_outcomes(_uploads(spark, base_dir), CFG)
 
 
@@ -367,7 +367,8 @@ def validate_readings_job(spark, base_dir):
 
 
 def ingest_strict_uploads_job(spark, base_dir):
-    """Append accepted strict readings to the store; report each reading's outcome.
+    """Append accepted strict readings to the store and quarantine the others;
+    report each reading's outcome.
 
     Stored rows keep their request's id, so a rerun appends nothing and later
     requests are added.
@@ -375,6 +376,8 @@ def ingest_strict_uploads_job(spark, base_dir):
     strict = read_table(spark, base_dir, "strict_uploads")
     store = _store_for(spark, base_dir, "strict")
     ingest_plans.ingest_strict(strict, store, read_table(spark, base_dir, "legacy_readings"), CFG)
+    ingest_plans.quarantine(ing.validate_readings(strict, CFG).where(~F.col("valid")).drop("valid"),
+                            state_dir(spark, "quarantine", f"strict-{_key(base_dir)}"), "id")
     return ing.strict_readings(strict, CFG).drop("received_at")
 
 
@@ -421,10 +424,10 @@ def stream_ingest_job(spark, base_dir):
     return the rows it stored. A rerun resumes from its checkpoint."""
     from myoflow.streaming.ingest_stream import start_ingest_stream, stored_upload_rows, upload_stream
     key = _key(base_dir)
-    store = ReadingsStore(spark, sub_dir(spark, "stores", f"stream-{key}"))
+    store = ReadingsStore(spark, state_dir(spark, "stores", f"stream-{key}"))
     query = start_ingest_stream(
         spark, upload_stream(spark, f"{base_dir.rstrip('/')}/uploads.parque[t]"), store,
-        sub_dir(spark, "quarantine", f"stream-{key}"), sub_dir(spark, "checkpoints", f"ingest-{key}"),
+        state_dir(spark, "quarantine", f"stream-{key}"), state_dir(spark, "checkpoints", f"ingest-{key}"),
         config=CFG)
     query.awaitTermination()
     return stored_upload_rows(store)
@@ -438,9 +441,9 @@ def stream_risk_job(spark, base_dir):
     model, _ = risk_model(spark, base_dir)
     # The pattern matches one name only; unlike a plain path, it may name a single file.
     readings = spark.readStream.schema(SCHEMAS["readings"]).parquet(f"{base_dir.rstrip('/')}/readings.parque[t]")
-    results = sub_dir(spark, "risk_results", key)
+    results = state_dir(spark, "risk_results", key)
     query = start_risk_stream(spark, readings, model, results,
-                              sub_dir(spark, "checkpoints", f"risk-{key}"), config=CFG)
+                              state_dir(spark, "checkpoints", f"risk-{key}"), config=CFG)
     query.awaitTermination()
     return latest_risk(spark, results)
 

@@ -86,6 +86,21 @@ def train_risk_model(feature_ranges: DataFrame, params: ForestParams = ForestPar
 _SESSION_MODELS: dict[tuple[str, str], PipelineModel] = {}
 
 
+def train_and_save_model(spark: SparkSession, feature_ranges: DataFrame, model_dir: str | None,
+                         params: ForestParams = ForestParams()) -> PipelineModel:
+    """Train the model and put it in the place of any saved at ``model_dir``."""
+    model = train_risk_model(feature_ranges, params)
+    if model_dir is not None:
+        model.write().overwrite().save(model_dir)
+    _SESSION_MODELS[(spark.sparkContext.applicationId, model_dir or "")] = model
+    return model
+
+
+def _is_there(spark: SparkSession, path: str) -> bool:
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
+
+
 def load_or_train_model(spark: SparkSession, feature_ranges: DataFrame, model_dir: str | None,
                         params: ForestParams = ForestParams()) -> tuple[PipelineModel, str]:
     """Load the saved model at ``model_dir``; if absent or unreadable, train
@@ -93,20 +108,15 @@ def load_or_train_model(spark: SparkSession, feature_ranges: DataFrame, model_di
     loaded once per session; without a ``model_dir`` it is trained and kept
     for the session only."""
     key = (spark.sparkContext.applicationId, model_dir or "")
-    if key in _SESSION_MODELS:
+    if key in _SESSION_MODELS and (model_dir is None or _is_there(spark, model_dir)):
         return _SESSION_MODELS[key], "loaded"
     try:
         if model_dir is None:
             raise FileNotFoundError("no model location")
-        model = PipelineModel.load(model_dir)
-        source = "loaded"
+        _SESSION_MODELS[key] = PipelineModel.load(model_dir)
     except Exception:
-        model = train_risk_model(feature_ranges, params)
-        if model_dir is not None:
-            model.write().overwrite().save(model_dir)
-        source = "trained"
-    _SESSION_MODELS[key] = model
-    return model, source
+        return train_and_save_model(spark, feature_ranges, model_dir, params), "trained"
+    return _SESSION_MODELS[key], "loaded"
 
 
 def score_risk(features: DataFrame, model: PipelineModel) -> DataFrame:

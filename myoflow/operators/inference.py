@@ -19,28 +19,14 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from myoflow.config import DEFAULT_CONFIG, EngineConfig
 
-# Scaler tables are parameters, not data; more rows than this is a mistake.
-MAX_SCALERS = 1000
-
-
-def scaler_literals(scalers: DataFrame) -> F.Column:
-    """The scaler table as an array literal of (scaler_id, offset, scale).
-
-    Attaching every scaler to every sequence would otherwise need a join
-    without keys; a scaler table is a small parameter table, and its size is checked.
-    """
-    rows = scalers.select("scaler_id", "offset", "scale").orderBy("scaler_id").limit(MAX_SCALERS + 1).collect()
-    if len(rows) > MAX_SCALERS:
-        raise ValueError(f"more than {MAX_SCALERS} scalers")
-    return F.array(*[F.struct(F.lit(r["scaler_id"]).cast("long").alias("scaler_id"),
-                              F.lit(float(r["offset"])).alias("offset"),
-                              F.lit(float(r["scale"])).alias("scale")) for r in rows])
-
 
 def scale_sequence(sequences: DataFrame, scalers: DataFrame) -> DataFrame:
     """Each ``history`` array under each fitted scaler: (x - offset) / scale.
-    Nothing is refitted."""
-    return (sequences.select("worker_id", "history", F.explode(scaler_literals(scalers)).alias("_s"))
+    Nothing is refitted. The scalers are parameters: one array, the same for all rows."""
+    one = F.struct(F.col("scaler_id").cast("long").alias("scaler_id"), F.col("offset").cast("double").alias("offset"),
+                   F.col("scale").cast("double").alias("scale"))
+    fitted = scalers.agg(F.sort_array(F.collect_list(one))).scalar()
+    return (sequences.withColumn("_all", fitted).select("worker_id", "history", F.explode("_all").alias("_s"))
             .select("worker_id", F.col("_s.scaler_id").alias("scaler_id"),
                     F.transform("history", lambda x: (x - F.col("_s.offset")) / F.col("_s.scale"))
                     .alias("scaled"), F.col("_s.offset").alias("offset"), F.col("_s.scale").alias("scale")))

@@ -66,6 +66,14 @@ def sub_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark).rstrip("/"), *parts])
 
 
+def state_dir(spark: SparkSession, *parts: str) -> str:
+    """Where stores, quarantines, stream progress and models lie: below the folder
+    ``myoflow.state.dir``, where the next application finds them, or if that is
+    unset below the checkpoint folder, which every application has anew."""
+    configured = spark.conf.get("myoflow.state.dir", None)
+    return "/".join([(configured or work_dir(spark)).rstrip("/"), *parts])
+
+
 _WRITTEN: list[str] = []
 
 

@@ -15,19 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from myoflow.config import DEFAULT_CONFIG, EngineConfig
 from myoflow.operators.ingest import quarantine_uploads
-from myoflow.plans.ingest import ingest_uploads
+from myoflow.plans.ingest import ingest_uploads, quarantine
 from myoflow.sources.store import ReadingsStore
 from myoflow.sources.tables import SCHEMAS
 
-QUARANTINE_DDL = "batch_id BIGINT, received_at TIMESTAMP, reason STRING, payload STRING"
-
-
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(QUARANTINE_DDL).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], QUARANTINE_DDL)
-
 
 def upload_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
     """Uploads from the files in the folders that the pattern ``source`` matches,
@@ -47,9 +38,7 @@ def start_ingest_stream(spark: SparkSession, uploads: DataFrame, store: Readings
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         ingest_uploads(batch, store, config=config)
-        seen = read_quarantine(spark, quarantine_path).select("batch_id")
-        rejected = quarantine_uploads(batch).join(seen, "batch_id", "left_anti")
-        rejected.write.mode("append").parquet(quarantine_path)
+        quarantine(quarantine_uploads(batch), quarantine_path, "batch_id")
 
     writer = (uploads.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

@@ -51,16 +51,15 @@ def _buffer_update(limit: int):
         # Spark hands a worker's rows over in Arrow chunks; trimming after each
         # chunk keeps memory at one chunk plus the buffer.
         for pdf in batches:
-            if bool(pdf["op"].eq("delete").any()):
-                # Rows reaching the same micro-batch as the delete are dropped with it.
-                ids, micros, values = (np.empty(0, dtype=t) for t in ("int64", "int64", "float64"))
-                deleted = True
+            # Rows reaching the same micro-batch as the delete are dropped with it, in whichever chunk they come.
+            deleted = deleted or bool(pdf["op"].eq("delete").any())
+            if deleted:
                 continue
             ids, micros, values = _newest(
                 np.concatenate([ids, pdf["id"].to_numpy(dtype="int64")]),
                 np.concatenate([micros, pdf["micros"].to_numpy(dtype="int64")]),
                 np.concatenate([values, pdf["percent_mvc"].to_numpy(dtype="float64")]), limit)
-        if deleted and len(ids) == 0:
+        if deleted:
             state.remove()
             yield pd.DataFrame({"worker_id": [worker], "id": [None], "event_time": [None],
                                 "percent_mvc": [None], "deleted": [True]})

@@ -11,9 +11,8 @@ from myoflow.session import sub_dir
 from myoflow.sources import read_table
 from myoflow.sources.store import ReadingsStore
 from myoflow.sources.tables import SCHEMAS
-from myoflow.streaming.ingest_stream import (
-    read_quarantine, start_ingest_stream, stored_upload_rows,
-)
+from myoflow.plans.ingest import read_quarantine
+from myoflow.streaming.ingest_stream import start_ingest_stream, stored_upload_rows
 from myoflow.streaming.risk_stream import latest_risk, start_risk_stream
 from tests.builders import readings, series
 
