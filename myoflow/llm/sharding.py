@@ -24,6 +24,8 @@ SHARDS = 16
 BUNDLES_PER_SHARD = 400
 #: Tasks that make bundles, so that the bundles stay few however many groups there are.
 BUNDLING_TASKS = 512
+#: Share by which the fullest shard may exceed the mean before the others are packed anew.
+EVEN = 1 / BUNDLES_PER_SHARD
 _LEAF = 256
 
 
@@ -74,11 +76,9 @@ def best_fit(sizes: Iterator[int], capacity: int) -> Iterator[int]:
         yield number
 
 
-def fit_into(sizes: Sequence[int], shards: int) -> list[int]:
-    """Bins 0 to ``shards`` - 1 of items in decreasing order, under the smallest
-    capacity (to a thousandth) at which best fit needs no more bins."""
-    if not sizes:
-        return []
+def _fit_evenly(sizes: Sequence[int], shards: int) -> list[int]:
+    """Bins of items in decreasing order, under the smallest capacity (to a
+    thousandth) at which best fit needs no more than ``shards``."""
     low = max(-(-sum(sizes) // shards), sizes[0])
     high = 2 * low + sizes[0]
     best = list(best_fit(iter(sizes), high))
@@ -93,6 +93,34 @@ def fit_into(sizes: Sequence[int], shards: int) -> list[int]:
     return best
 
 
+def fit_into(sizes: Sequence[int], shards: int) -> list[int]:
+    """Bins 0 to ``shards`` - 1 of items in decreasing order.
+
+    Large items can hold the capacity above an even share, and best fit would
+    then crowd the others into few bins. So an item larger than an even share of
+    what is left has a bin to itself, and while bins are uneven, the one with the
+    largest item is settled and the rest is fitted into the others anew.
+    """
+    placed, left = [0] * len(sizes), list(range(len(sizes)))
+    while left:
+        total = sum(sizes[i] for i in left)
+        if sizes[left[0]] * shards > total:
+            settled = left[:1]
+        else:
+            tried, sums = _fit_evenly([sizes[i] for i in left], shards), [0] * shards
+            for i, at in zip(left, tried):
+                placed[i] = at
+                sums[at] += sizes[i]
+            if max(sums) * shards <= total * (1 + EVEN):
+                break
+            settled = [i for i, at in zip(left, tried) if at == tried[0]]
+        shards -= 1
+        for i in settled:
+            placed[i] = shards
+        left = sorted(set(left).difference(settled))
+    return placed
+
+
 def _bundle(capacity: int):
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import itertools
@@ -106,9 +134,9 @@ def _bundle(capacity: int):
 def shard_groups(groups: DataFrame, shards: int = SHARDS, bundles_per_shard: int = BUNDLES_PER_SHARD) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) to ``groups`` (content, bytes).
 
-    Every group is in one shard whole. Sums of bytes differ by about one bundle,
-    unless a single group is larger than an even share: it then has a shard to
-    itself, or nearly so. An empty table gives an empty table.
+    Every group is in one shard whole. Sums of bytes differ by about one bundle.
+    A group larger than an even share has a shard to itself, and the sums of the
+    other shards differ by about one bundle. An empty table gives an empty table.
     """
     spark = groups.sparkSession
     total = groups.agg(F.sum("bytes")).first()[0] or 0

@@ -187,3 +187,16 @@ def test_shards_keep_copies_together(spark):
     sizes = placed.groupby("shard")["size"].sum()
     assert len(sizes) == 4 and sizes.max() < 1.05 * sizes.mean()
     assert shard_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_large_group_leaves_the_other_shards_even(spark):
+    texts = ["copy " * 20] * 500 + [f"text {i} " * 10 for i in range(1100)]
+    placed = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).toPandas()
+    sizes = placed.groupby("shard")["size"].sum().sort_values()
+    assert sizes.iloc[-1] == 500 * 101 and 0.3 < sizes.iloc[-1] / sizes.sum() < 0.4
+    assert len(sizes) == 16 and sizes.iloc[-2] < 1.05 * sizes.iloc[0]
+
+
+def test_equal_items_leave_no_bin_empty():
+    assert sorted(Counter(fit_into([10] * 17, 16)).values()) == [1] * 15 + [2]
+    assert sorted(fit_into([90, 50, 1], 4)) == sorted(set(fit_into([90, 50, 1], 4)))
