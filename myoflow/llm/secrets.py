@@ -36,12 +36,21 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+_KEY_BEGIN = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+#: A private key: all up to the END line. If another line of dashes or the end of the text comes first, the header fields
+#: and base64 that follow. Line breaks can be written as \n, as in JSON. Possessive, so that long keys need no stack.
+_KEY = _KEY_BEGIN + (
+    r"(?:(?:[^-]|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])*+[A-Z][A-Za-z]*+-[A-Za-z]++:[^\r\n\\]*+)*+"
+    r"(?:(?:\s|\\[nr])*+[A-Za-z0-9+/=]{20,}+"
+    r"|[ \t]*+(?:[\r\n]|\\[nr])(?:\s|\\[nr])*+[A-Za-z0-9+/=]++(?![ \t]*[^\s\\\"']))*+)")
+
 #: In the order in which findings at the same place are listed.
 RULES = (
     Rule("assign", 1, r"""((?i)password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", 1, r"[0-9a-f]+", 0, 24, clue=r"[0-9a-f]{24}"),
-    Rule("pem", 1, r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("pem", 2, _KEY, clue=_KEY_BEGIN),
     Rule("github", 1, r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
 )
 _FOUND = "array<struct<start:int,place:int,rule:string,end:int>>"
