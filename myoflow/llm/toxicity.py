@@ -18,18 +18,17 @@ from pyspark.sql import functions as F
 
 from myoflow.llm.frames import id_remainder, read, sample_rows, unused
 from myoflow.llm.letters import hash_spans, pieces, word_edges
-from myoflow.session import materialize
 
 #: Labelled texts that the machine is fitted to, at most about so many.
 TRAINING_ROWS = 20_000
-#: Terms it weighs: those that tell most about the label in the training texts.
-TERMS = 4096
-#: Standard deviations by which a term's share of toxic texts must differ from the share among all.
-DEVIATION = 5.0
 #: Letters of a word's beginning; a stem is a term whatever follows it.
 STEM = 4
 FACTORS = 8
 EPOCHS = 12
+#: Epochs in which single terms are weighed before their pairs: pairs then learn only what single terms can't tell.
+SINGLE_EPOCHS = 6
+#: Sum of errors that a term must explain to get a weight of its own. Its factors are free of this.
+LEAST_ERROR = 10.0
 _BITS = 18
 _BATCH = 256
 
@@ -61,29 +60,48 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[at].sum() + pairs, -30, 30))))
 
 
-def fit(terms: Sequence[np.ndarray], labels: np.ndarray, hashes: np.ndarray, seed: int = 7) -> FactorizationMachine:
-    """Fit a machine to texts given by their terms' rows in ``hashes``, by
-    stochastic gradient descent with steps that shrink for each weight."""
+def fit(terms: Sequence[np.ndarray], labels: np.ndarray, seed: int = 7) -> FactorizationMachine:
+    """Fit a machine to texts given by their hashed terms, all of which it weighs.
+
+    Weights follow the regularized leader, which leaves those of chance at zero.
+    Factors follow stochastic gradients with steps that shrink for each factor,
+    and that are smaller for long texts: those have so many pairs that full steps
+    would learn them by heart.
+    """
     rng = np.random.default_rng(seed)
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
-    bias, w, v = float(np.log(rate / (1 - rate))), np.zeros(len(hashes)), rng.normal(0, 0.01, (len(hashes), FACTORS))
-    seen_w, seen_v = np.full(w.shape, 1e-6), np.full(v.shape, 1e-6)
-    for _ in range(EPOCHS if len(hashes) else 0):
-        order = rng.permutation(len(labels))
+    sizes = np.array([len(t) for t in terms], np.int64)
+    edges = np.concatenate([[0], np.cumsum(sizes)])
+    hashes, at = np.unique(np.concatenate([np.zeros(0, np.int32), *terms]), return_inverse=True)
+    bias, w, v = float(np.log(rate / (1 - rate))), np.zeros(len(hashes)), rng.normal(0, 0.01, (len(hashes), FACTORS)).astype(np.float32)
+    pull, seen_w, seen_v = np.zeros(w.shape), np.zeros(w.shape), np.zeros(v.shape, np.float32)
+    for epoch in range(EPOCHS if len(hashes) else 0):
+        order = rng.permutation(np.flatnonzero(sizes))
         for i in range(0, len(order), _BATCH):
             batch = order[i:i + _BATCH]
-            x = np.zeros((len(batch), len(hashes)))
-            for row, k in zip(x, batch):
-                row[terms[k]] = 1
-            sums = x @ v
-            raw = bias + x @ w + 0.5 * (sums ** 2 - x @ v ** 2).sum(axis=1)
+            n = sizes[batch]
+            starts, row = np.cumsum(n) - n, np.repeat(np.arange(len(batch)), n)
+            held = np.concatenate([at[edges[k]:edges[k + 1]] for k in batch])
+            # The same entries by term, to sum up what each term gets from the batch.
+            by_term = np.argsort(held, kind="stable")
+            used, first = np.unique(held[by_term], return_index=True)
+            row = row[by_term]
+            raw = bias + np.add.reduceat(w[held], starts)
+            if epoch >= SINGLE_EPOCHS:
+                factors = v[held]
+                sums = np.add.reduceat(factors, starts)
+                raw += 0.5 * ((sums ** 2).sum(axis=1) - np.add.reduceat((factors ** 2).sum(axis=1), starts))
             error = 1 / (1 + np.exp(-np.clip(raw, -30, 30))) - labels[batch]
-            by_term = x.T @ error
-            grad_w, grad_v = by_term / len(batch) + 1e-6 * w, (x.T @ (error[:, None] * sums) - by_term[:, None] * v) / len(batch) + 1e-6 * v
-            seen_w += grad_w ** 2
-            seen_v += grad_v ** 2
-            w -= 0.2 * grad_w / np.sqrt(seen_w)
-            v -= 0.02 * grad_v / np.sqrt(seen_v)
+            if epoch >= SINGLE_EPOCHS:
+                damped = (error / np.sqrt(n)).astype(np.float32)
+                grad = np.add.reduceat((damped[:, None] * sums)[row], first) - np.add.reduceat(damped[row], first)[:, None] * v[used]
+                seen_v[used] += grad ** 2
+                v[used] -= 0.05 * grad / (1 + np.sqrt(seen_v[used]))
+            grad = np.add.reduceat(error[row], first)
+            before, after = np.sqrt(seen_w[used]), np.sqrt(seen_w[used] + grad ** 2)
+            pull[used] += grad - (after - before) * w[used]
+            seen_w[used] += grad ** 2
+            w[used] = -np.sign(pull[used]) * np.maximum(np.abs(pull[used]) - LEAST_ERROR, 0) / (1 + after)
             bias -= 0.1 * error.mean()
     places = np.full(1 << _BITS, -1, np.int32)
     places[hashes] = np.arange(len(hashes))
@@ -92,7 +110,7 @@ def fit(terms: Sequence[np.ndarray], labels: np.ndarray, hashes: np.ndarray, see
 
 def _featurize(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        yield pd.DataFrame({"toxic": frame["toxic"], "terms": [hashed_terms(t).tolist() for t in frame["text"]]})
+        yield pd.DataFrame({"toxic": frame["toxic"], "terms": [hashed_terms(t).astype("<i4").tobytes() for t in frame["text"]]})
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -107,16 +125,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
               .agg(F.max(toxic).cast("double").alias("toxic")))
     chosen = F.broadcast(sample_rows(marked, "id", rows))  # a few hundred kilobytes at most
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id").select("toxic", "text")
-    found = materialize(texts.mapInPandas(_featurize, "toxic double, terms array<int>"), "terms")
-    n, n_toxic = found.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0.0))).first()
-    mean = n_toxic / max(n, 1)
-    deviation = F.abs(F.col("hits") - mean * F.col("n")) / F.sqrt(F.col("n") * max(mean * (1 - mean), 1e-9))
-    counts = found.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count("*").alias("n"), F.sum("toxic").alias("hits"))
-    telling = counts.where(deviation >= DEVIATION).orderBy(F.desc(deviation), "term").limit(TERMS)
-    hashes = np.array(sorted(r["term"] for r in telling.select("term").collect()), np.int64)
-    kept = found.select("toxic", F.array_intersect("terms", F.lit(hashes.tolist()).cast("array<int>")).alias("terms")).toPandas()
-    return fit([np.searchsorted(hashes, np.array(t, np.int64)) for t in kept["terms"]], kept["toxic"].to_numpy(), hashes)
+    found = texts.mapInPandas(_featurize, "toxic double, terms binary").toPandas()
+    return fit([np.frombuffer(t, "<i4") for t in found["terms"]], found["toxic"].to_numpy(float))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, into: str, text: str = "text") -> DataFrame:
