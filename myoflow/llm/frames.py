@@ -27,10 +27,11 @@ def id_remainder(doc_id: str, parts: int) -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit(""))) % parts
 
 
-def sample_rows(df: DataFrame, key: str, rows: int) -> DataFrame:
+def sample_rows(df: DataFrame, key: str, rows: int, total: int | None = None) -> DataFrame:
     """About ``rows`` rows of ``df``, or all when it has no more. The choice
-    depends on ``key`` alone, so a retried task draws the same rows."""
-    share = rows / max(1, df.count())
+    depends on ``key`` alone, so a retried task draws the same rows. Where copies
+    of a row count once, ``total`` is the number of distinct rows."""
+    share = rows / max(1, df.count() if total is None else total)
     if share >= 1:
         return df
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(key)), F.lit(1 << 30)) < int(share * (1 << 30)))

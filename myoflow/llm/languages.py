@@ -115,9 +115,12 @@ def _count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> LanguageModel:
     """Trigram scores of each language in ``docs``, from about ``rows`` of its
-    texts at most. Texts without a language are left out."""
+    distinct texts at most: copies of a text weigh no more than one. Texts
+    without a language are left out."""
     known = docs.select(F.col(text).alias("text"), F.col(lang).cast("string").alias("lang")).where("lang is not null")
-    counts = (sample_rows(known, "text", rows).mapInPandas(_count, "kind string, lang string, number long, n long")
+    distinct = known.agg(F.approx_count_distinct(F.xxhash64("text", "lang"))).first()[0]
+    drawn = sample_rows(known, "text", rows, distinct).dropDuplicates().repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    counts = (drawn.mapInPandas(_count, "kind string, lang string, number long, n long")
               .groupBy("kind", "lang", "number").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
 

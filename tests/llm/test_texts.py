@@ -80,6 +80,13 @@ def test_languages_of_mixed_texts(spark):
     assert {r["f"]["lang"] for r in identify_languages(asked, nothing, "f").collect()} == {UNKNOWN}
 
 
+def test_copies_of_a_text_do_not_weigh(spark):
+    texts = [(f"word{i} the other thing {i * i}", "en") for i in range(40)] + [(f"wort{i} das andere ding", "de") for i in range(40)]
+    learn = lambda rows: learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    once, often = learn(texts), learn(texts + texts[:1] * 500)
+    assert once.languages == often.languages and np.array_equal(once.trigrams, often.trigrams)
+
+
 def test_equal_words_hash_equally():
     codes = next(pieces("some word, other word; some"))[1]
     start, end = word_edges(codes)
