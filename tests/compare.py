@@ -20,6 +20,15 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+def duck_tables(**tables: pd.DataFrame) -> duckdb.DuckDBPyConnection:
+    """DuckDB with the given frames as tables."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name, frame in tables.items():
+        con.register(name, frame)
+    return con
+
+
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
