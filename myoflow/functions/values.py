@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One decimal number with optional sign, point, exponent and surrounding white space.
-DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# One decimal number with optional sign, point, exponent and surrounding white space, or a boolean.
+NUMBER_TEXT = r"^(\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*|true|false)$"
 
 
 @dataclass(frozen=True)
@@ -65,24 +65,27 @@ def _finite(x: Column) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x)
 
 
-def json_number(jv: JsonValue) -> Column:
-    """A finite double, or null when the value does not parse."""
-    value = (F.when(is_numeric(jv.kind), jv.number)
-             .when(jv.kind == "BOOLEAN", F.when(jv.flag, 1.0).otherwise(0.0))
-             .when((jv.kind == "STRING") & jv.text.rlike(DECIMAL_TEXT), F.trim(jv.text).try_cast("double")))
-    return _finite(value)
+def json_number(value: Column, path: str = "$") -> Column:
+    """The number at ``path`` of a VARIANT: a finite double, or null when what is
+    there does not parse. Its text is read first; most keys are absent, and
+    text that is no number is never cast."""
+    text, number = (F.try_variant_get(value, path, t) for t in ("string", "double"))
+    return F.when(text.rlike(NUMBER_TEXT), _finite(number))
+
+
+def json_given(jv: JsonValue) -> Column:
+    """True unless the value is absent, null, false, a numeric zero or empty text."""
+    missing = (jv.kind.isNull() | (jv.kind == "VOID")
+               | ((jv.kind == "BOOLEAN") & ~jv.flag)
+               | (is_numeric(jv.kind) & (jv.number == 0))
+               | ((jv.kind == "STRING") & (jv.text == "")))
+    return ~missing
 
 
 def json_truthy(jv: JsonValue) -> Column:
-    """True unless the value is absent, null, false, a numeric zero, empty text
-    or an empty array or object."""
-    falsy = (jv.kind.isNull() | (jv.kind == "VOID")
-             | ((jv.kind == "BOOLEAN") & ~jv.flag)
-             | (is_numeric(jv.kind) & (jv.number == 0))
-             | ((jv.kind == "STRING") & (jv.text == ""))
-             | ((jv.kind.startswith("ARRAY") | jv.kind.startswith("OBJECT"))
-                & F.to_json(jv.raw).isin("[]", "{}")))
-    return ~falsy
+    """As :func:`json_given`, but empty arrays and objects are false too."""
+    container = jv.kind.startswith("ARRAY") | jv.kind.startswith("OBJECT")
+    return json_given(jv) & ~(container & F.to_json(jv.raw).isin("[]", "{}"))
 
 
 def _plain_decimal(number: Column) -> Column:

@@ -27,7 +27,7 @@ from myoflow.plans import reports
 from myoflow.plans.current_risk import current_features, rule_risk_now
 from myoflow.plans.maintenance import delete_report
 from myoflow.plans.receipts import ingest_receipts
-from myoflow.plans.timeline import risk_asof_timeline
+from myoflow.plans.timeline import high_risk_spells, risk_asof_timeline
 from myoflow.session import materialize, state_dir, sub_dir
 from myoflow.sources import read_table
 from myoflow.sources.tables import SCHEMAS
@@ -136,6 +136,10 @@ def risk_asof_timeline_job(spark, base_dir):
     return risk_asof_timeline(_readings(spark, base_dir), CFG)
 
 
+def high_risk_spells_job(spark, base_dir):
+    return high_risk_spells(_readings(spark, base_dir), CFG)
+
+
 def data_sufficiency_job(spark, base_dir):
     return reports.data_sufficiency(_readings(spark, base_dir), _requests(spark, base_dir), CFG)
 

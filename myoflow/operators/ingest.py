@@ -10,6 +10,7 @@ micro-batch split.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from myoflow.config import DEFAULT_CONFIG, EngineConfig
 from myoflow.functions import (
-    JsonValue, epoch_seconds, json_number, json_text, json_truthy, parse_iso_instant,
+    JsonValue, epoch_seconds, inline, json_given, json_number, json_text, json_truthy, parse_iso_instant,
     probe, strip_whitespace,
 )
 from myoflow.functions.values import is_numeric
@@ -26,8 +27,8 @@ from myoflow.operators.parallel import spread
 # Alias keys, by priority, of the measure and of the EMG RMS (case-sensitive).
 MVC_KEYS = ("percent_mvc", "MVC", "mvc", "emg_pct")
 RMS_KEYS = ("RMS", "emg_rms", "rms", "emg")
-# Every key an element is read from.
-ELEMENT_KEYS = MVC_KEYS + RMS_KEYS + ("worker_id", "type", "timestamp", "ts")
+# Text of a time that may lie after the year 9999.
+LATE_TEXT = r"^9999-12-31|^\+?\d{12}|^[+-]?[\d.]+[eE]"
 
 NORMALIZED_COLUMNS = ["batch_id", "pos", "worker_id", "timestamp", "percent_mvc", "ts", "rms", "type"]
 
@@ -48,13 +49,13 @@ def duplicate_keys_last_wins(spark: SparkSession):
         spark.conf.set(key, before)
 
 
-def field(element: Column, key: str) -> Column:
-    """The value under ``key`` of a VARIANT object; null when absent."""
-    return F.try_variant_get(element, f'$["{key}"]', "variant")
+def path_to(key: str) -> str:
+    return f'$["{key}"]'
 
 
-def _kind(v: Column) -> Column:
-    return F.schema_of_variant(v)
+def field(element: Column, key: str) -> Column:
+    """The value under ``key`` of a VARIANT object; null when absent."""
+    return F.try_variant_get(element, path_to(key), "variant")
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -87,13 +88,9 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         return (parsed.withColumn("reason", reason).withColumn("elements", elements).drop("_v", "_arr"))
 
 
-def raw_measure(values: dict[str, JsonValue]) -> Column:
-    """First parseable value of the measure aliases; null when none parses."""
-    return F.coalesce(*[json_number(values[k]) for k in MVC_KEYS])
-
-
-def rms_value(values: dict[str, JsonValue]) -> Column:
-    return F.coalesce(*[json_number(values[k]) for k in RMS_KEYS])
+def first_number(element: Column, keys: Sequence[str]) -> Column:
+    """The first parseable number under ``keys``; null when none parses."""
+    return F.coalesce(*[json_number(element, path_to(k)) for k in keys])
 
 
 def resolve_worker(v: JsonValue, config: EngineConfig = DEFAULT_CONFIG) -> Column:
@@ -103,21 +100,20 @@ def resolve_worker(v: JsonValue, config: EngineConfig = DEFAULT_CONFIG) -> Colum
     return F.when(json_truthy(v) & (text != ""), text).otherwise(F.lit(config.default_worker))
 
 
-def resolve_epoch(stamp: JsonValue, raw_ts: JsonValue, received_at: Column) -> Column:
+def event_source(stamp: JsonValue, raw_ts: Column) -> Column:
+    """The value an element's time is read from: a given ``timestamp``, else ``ts``."""
+    return F.when(json_given(stamp), stamp.raw).otherwise(raw_ts)
+
+
+def resolve_epoch(source: JsonValue, received_at: Column) -> Column:
     """Raw event time in epoch seconds.
 
-    A truthy ``timestamp`` is the source, else ``ts``. Numbers are epoch
-    seconds (booleans 1 and 0), text is ISO-8601 (numeric text is not an
-    epoch). A missing, null or unparseable source gives ``received_at``.
+    Numbers are epoch seconds (booleans 1 and 0), text is ISO-8601 (numeric text
+    is not an epoch). A missing, null or unparseable source gives ``received_at``.
     """
-    use_stamp = json_truthy(stamp)
-    kind = F.when(use_stamp, stamp.kind).otherwise(raw_ts.kind)
-    number = F.when(use_stamp, stamp.number).otherwise(raw_ts.number)
-    flag = F.when(use_stamp, stamp.flag).otherwise(raw_ts.flag)
-    text = F.when(use_stamp, stamp.text).otherwise(raw_ts.text)
-    epoch = (F.when(is_numeric(kind), number)
-             .when(kind == "BOOLEAN", F.when(flag, 1.0).otherwise(0.0))
-             .when(kind == "STRING", epoch_seconds(parse_iso_instant(text))))
+    epoch = (F.when(is_numeric(source.kind), source.number)
+             .when(source.kind == "BOOLEAN", F.when(source.flag, 1.0).otherwise(0.0))
+             .when(source.kind == "STRING", epoch_seconds(parse_iso_instant(source.text))))
     return F.coalesce(epoch, epoch_seconds(received_at))
 
 
@@ -155,49 +151,20 @@ def with_upload_summary(parsed: DataFrame, config: EngineConfig = DEFAULT_CONFIG
     that will be stored), ``rejected_pos`` and ``raws`` (each element's raw
     measure, reused after the explode).
 
-    Array lambdas are interpreted and share no subexpressions, so each stage
-    below computes its values once into struct fields for the next. An
-    element can only be rejected through a numeric epoch, or through the text
-    of the last day that has a negative offset; no other time text is parsed here.
+    Array lambdas are interpreted, so they do little: the resolved time of an
+    element, which tells whether it is rejected, is only worked out where its text
+    looks like the last day there is or like a number of 12 digits or more.
     """
-    keys = MVC_KEYS + ("timestamp", "ts")
-
-    def probe_keys(e):
-        out = []
-        for i, k in enumerate(keys):
-            v = field(e, k)
-            out.append(F.struct(F.schema_of_variant(v).alias("kind"),
-                                F.try_variant_get(v, "$", "string").alias("text"),
-                                F.try_variant_get(v, "$", "double").alias("number"),
-                                F.try_variant_get(v, "$", "boolean").alias("flag"),
-                                v.alias("raw")).alias(f"k{i}"))
-        return F.struct(*out)
-
-    def as_json(p, i):
-        # Struct field names ignore case, so keys are addressed by position.
-        k = p[f"k{i}"]
-        return JsonValue(k["kind"], k["text"], k["number"], k["flag"], k["raw"])
-
-    def numbers(p):
-        jv = [as_json(p, i) for i in range(len(keys))]
-        stamp, raw_ts = jv[len(MVC_KEYS)], jv[len(MVC_KEYS) + 1]
-        use_stamp = json_truthy(stamp)
-        source_numeric = F.when(use_stamp, is_numeric(stamp.kind)).otherwise(is_numeric(raw_ts.kind))
-        source_number = F.when(use_stamp, stamp.number).otherwise(raw_ts.number)
-        last_day = F.when(F.when(use_stamp, stamp.text).otherwise(raw_ts.text).startswith("9999-12-31"),
-                          F.when(use_stamp, stamp.text).otherwise(raw_ts.text))
-        return F.struct(*[json_number(jv[i]).alias(f"m{i}") for i in range(len(MVC_KEYS))],
-                        F.when(last_day.isNotNull(), F.coalesce(is_rejected(epoch_seconds(parse_iso_instant(last_day)), config), F.lit(False)))
-                        .otherwise(source_numeric & is_rejected(source_number, config)).alias("rejected"))
-
-    staged = (parsed.withColumn("_probed", F.transform("elements", probe_keys))
-              .withColumn("_numbers", F.transform("_probed", numbers)).drop("_probed"))
-    raws = F.transform("_numbers", lambda n: F.coalesce(*[n[f"m{i}"] for i in range(len(MVC_KEYS))]))
-    rejected_pos = F.filter(F.transform("_numbers", lambda n, i: F.when(n["rejected"], i)),
-                            lambda i: i.isNotNull())
+    def rejected(e: Column) -> Column:
+        late = lambda key: F.try_variant_get(e, path_to(key), "string").rlike(LATE_TEXT)
+        # Without a time, the upload's own counts, which is never late.
+        epoch = resolve_epoch(inline(event_source(inline(field(e, "timestamp")), field(e, "ts"))), F.lit(0).cast("timestamp"))
+        return F.when(F.coalesce(late("timestamp"), F.lit(False)) | F.coalesce(late("ts"), F.lit(False)), is_rejected(epoch, config)).otherwise(False)
+
+    staged = parsed.withColumn("raws", F.transform("elements", lambda e: first_number(e, MVC_KEYS)))
+    rejected_pos = F.filter(F.transform("elements", lambda e, i: F.when(rejected(e), i)), lambda i: i.isNotNull())
     return (staged
-            .withColumn("raws", raws)
-            .withColumn("rejected_pos", rejected_pos).drop("_numbers")
+            .withColumn("rejected_pos", rejected_pos)
             .withColumn("n_elements", F.size("elements"))
             .withColumn("max_raw", F.array_max("raws"))
             .withColumn("scale", F.when(F.col("reason").isNull(), scale_of(F.col("max_raw"), config)))
@@ -208,32 +175,34 @@ def with_upload_summary(parsed: DataFrame, config: EngineConfig = DEFAULT_CONFIG
 
 def explode_elements(summarised: DataFrame) -> DataFrame:
     """One row per element of each accepted upload: ``pos`` from 0, the element,
-    its ``raw_mvc``, and ``seq``, its 1-based rank among the upload's stored
-    elements."""
-    rows = (summarised.where(F.col("reason").isNull())
-            .select("batch_id", "received_at", "n_elements", "scale", "rejected_pos",
-                    F.posexplode(F.arrays_zip("elements", "raws")).alias("pos", "_z"))
-            .select("batch_id", "received_at", "n_elements", "scale", "rejected_pos", "pos",
-                    F.col("_z.elements").alias("element"), F.col("_z.raws").alias("raw_mvc")))
+    its ``raw_mvc``, whether it is ``rejected``, and ``seq``, its 1-based rank among
+    the upload's stored elements. Rejected uploads have no elements."""
+    kept = ("batch_id", "received_at", "n_elements", "scale", "rejected_pos")
+    rows = (summarised.select(*kept, F.posexplode(F.arrays_zip("elements", "raws")).alias("pos", "_z"))
+            .select(*kept, "pos", F.col("_z.elements").alias("element"), F.col("_z.raws").alias("raw_mvc")))
     earlier_rejects = F.size(F.filter("rejected_pos", lambda r: r < F.col("pos")))
-    return rows.withColumn("seq", (F.col("pos") + 1 - earlier_rejects).cast("long")).drop("rejected_pos")
+    # A plain array_contains would let Spark test each upload's array for null first, by working it out twice.
+    rejected = F.coalesce(F.array_contains("rejected_pos", F.col("pos")), F.lit(False))
+    return (rows.withColumn("seq", (F.col("pos") + 1 - earlier_rejects).cast("long"))
+            .withColumn("rejected", rejected).drop("rejected_pos"))
 
 
 def resolve_elements(elements: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """All per-element fields: rms, worker_id, type, ts, timestamp, rejected
-    and percent_mvc. Each remaining key is probed once into plain columns."""
+    """All per-element fields: rms, worker_id, type, ts, timestamp
+    and percent_mvc. Values that several expressions read are columns first, which
+    keeps the generated code small."""
     df = elements
     values: dict[str, JsonValue] = {}
-    for i, key in enumerate(RMS_KEYS + ("worker_id", "type", "timestamp", "ts")):
+    for i, key in enumerate(("worker_id", "type", "timestamp")):
         df, values[key] = probe(df, f"_k{i}", field(F.col("element"), key))
+    df, source = probe(df, "_ks", event_source(values["timestamp"], field(F.col("element"), "ts")))
     resolved = (df
-                .withColumn("rms", rms_value(values))
+                .withColumn("rms", first_number(F.col("element"), RMS_KEYS))
                 .withColumn("worker_id", resolve_worker(values["worker_id"], config))
                 .withColumn("type", json_text(values["type"]))
-                .withColumn("ts", resolve_epoch(values["timestamp"], values["ts"], F.col("received_at"))))
+                .withColumn("ts", resolve_epoch(source, F.col("received_at"))))
     probes = [c for c in resolved.columns if c.startswith("_k")]
     return (resolved.drop(*probes)
-            .withColumn("rejected", is_rejected(F.col("ts"), config))
             .withColumn("timestamp", repair_time(F.col("ts"), F.col("received_at"), config))
             .withColumn("percent_mvc", to_percent(F.col("raw_mvc"), F.col("scale"), config)))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from myoflow.config import RISK_COLORS, RISK_LABELS, RISK_LEVELS
 # compared inclusively, change_rate strictly.
 HIGH_DROP, HIGH_RATE = 40.0, 2.0
 MEDIUM_DROP, MEDIUM_RATE = 20.0, 1.2
+HIGH = 2
 
 
 def rule_class(total_change: Column | str = "total_change",
@@ -23,6 +25,12 @@ def rule_class(total_change: Column | str = "total_change",
             .otherwise(0).cast("int"))
 
 
+def rule_classes(total_change: np.ndarray, change_rate: np.ndarray) -> np.ndarray:
+    """As :func:`rule_class`, for arrays."""
+    drop, rate = np.asarray(total_change), np.asarray(change_rate)
+    return np.select([(drop >= HIGH_DROP) | (rate > HIGH_RATE), (drop >= MEDIUM_DROP) | (rate > MEDIUM_RATE)], [HIGH, 1], 0)
+
+
 def rule_labels(features: DataFrame) -> DataFrame:
     """Add ``risk_class`` by the threshold rule to any feature table."""
     return features.withColumn("risk_class", rule_class())

@@ -1,54 +1,112 @@
-"""Risk as it stood at the end of every hour with readings.
-
-For hour h of a worker, the features use the newest ``status_rows`` history
-rows before h + 1 hour. Rather than pairing every hour with every earlier
-row, each row gets its position p in the worker's (event_time, id) order,
-and hour h needs exactly the positions ``end(h) - N + 1 .. end(h)`` where
-``end(h)`` counts the rows before its end. Those positions are generated per
-hour and equi-joined back to the rows, so the work is at most N rows per
-worker-hour. Positions come from per-(worker, hour) counts and row numbers,
-so no single task sorts a whole worker.
+"""Risk along each worker's history: at the end of every hour, and the spells in which it stood at high.
+
+Each row's features rest on the newest ``status_rows`` rows up to it. Histories are
+cut into blocks of consecutive rows that repeat the rows before them, so the work
+is the same for all blocks and no task holds a whole worker.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from myoflow.config import DEFAULT_CONFIG, EngineConfig
+from myoflow.config import DEFAULT_CONFIG, FEATURE_COLUMNS, EngineConfig
 from myoflow.functions.times import utc_hour
-from myoflow.operators.features import fatigue_features
-from myoflow.operators.history import worker_history
-from myoflow.operators.risk import rule_class
-
-
-def positioned_history(history: DataFrame) -> DataFrame:
-    """Add ``hour`` and ``pos`` (1-based position in the worker's time order)."""
-    hourly = history.withColumn("hour", utc_hour(F.col("event_time")))
-    counts = (hourly.groupBy("worker_id", "hour").agg(F.count(F.lit(1)).alias("n_hour"))
-              .withColumn("end_pos", F.sum("n_hour").over(
-                  Window.partitionBy("worker_id").orderBy("hour")
-                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    within = Window.partitionBy("worker_id", "hour").orderBy("event_time", "id")
-    return (hourly.withColumn("_rn", F.row_number().over(within))
-            .join(counts, ["worker_id", "hour"])
-            .withColumn("pos", F.col("end_pos") - F.col("n_hour") + F.col("_rn"))
-            .drop("_rn", "n_hour", "end_pos")), counts
-
-
-def risk_asof_timeline(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
+from myoflow.operators.history import HISTORY_SQL, worker_history
+from myoflow.operators.positions import BLOCK_ROWS, dealt_out, in_blocks, with_places
+from myoflow.operators.risk import HIGH, rule_class, rule_classes
+from myoflow.operators.trailing import features_along, micros_of
+
+_FEATURES = ", ".join(f"{c} double" for c in FEATURE_COLUMNS)
+_SPELL = ("worker_id string, start_id long, start_time timestamp, end_time timestamp, first long, last long, max_drop double,"
+          " n_rows long, at_edge boolean")
+
+
+def history_blocks(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG, block_rows: int = BLOCK_ROWS) -> GroupedData:
+    """Each worker's history in time order, cut into blocks (see :func:`in_blocks`), many of which make a group."""
+    hourly = worker_history(readings, config).withColumn("hour", utc_hour(F.col("event_time")))
+    placed = with_places(hourly, "hour", ["event_time", "id"])
+    return dealt_out(in_blocks(placed, config.status_rows - 1, block_rows), ["worker_id", "block"], readings.count())
+
+
+class _Blocks:
+    """Some blocks in order: the rows that have a risk of their own, not repeated from the block before, and their features."""
+
+    def __init__(self, frame: pd.DataFrame, block_rows: int, config: EngineConfig, only_hour_ends: bool = False):
+        worker = pd.factorize(frame["worker_id"])[0]
+        order = np.lexsort([frame["place"], frame["block"], worker])
+        self.rows, worker = frame.iloc[order].reset_index(drop=True), worker[order]
+        place, block = self.rows["place"].to_numpy(), self.rows["block"].to_numpy()
+        begins = np.concatenate([[True], (worker[1:] != worker[:-1]) | (block[1:] != block[:-1])])
+        own = ((place - 1) // block_rows == block) & (place >= 2)
+        if only_hour_ends:
+            own &= place == self.rows["chunk_end"].to_numpy()
+        self.at = np.flatnonzero(own)
+        self.number = np.cumsum(begins)[self.at]
+        self.features = features_along(self.rows["percent_mvc"].to_numpy(), micros_of(self.rows["event_time"]), self.at,
+                                       np.flatnonzero(begins)[self.number - 1], config)
+
+
+def risk_asof_timeline(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Per worker and hour with readings: features and rule class over the
     newest ``status_rows`` rows before the hour's end (late rows count at
     their own time)."""
-    n = config.status_rows
-    rows, counts = positioned_history(worker_history(readings, config))
-    wanted = (counts.where(F.col("end_pos") >= 2)
-              .select("worker_id", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"),
-                      "end_pos",
-                      F.explode(F.sequence(F.greatest(F.lit(1).cast("long"), F.col("end_pos") - (n - 1)),
-                                           F.col("end_pos"))).alias("pos")))
-    window_rows = (wanted.join(rows.select("worker_id", "pos", "id", "event_time", "percent_mvc"),
-                               ["worker_id", "pos"])
-                   .withColumn("rank", (F.col("end_pos") - F.col("pos") + 1).cast("int")))
-    feats = fatigue_features(window_rows, ("worker_id", "hour_end"), config)
-    return feats.withColumn("risk_class", rule_class())
+    def hour_ends(frame: pd.DataFrame) -> pd.DataFrame:
+        blocks = _Blocks(frame, block_rows, config, only_hour_ends=True)
+        return blocks.rows.loc[blocks.at, ["worker_id", "hour"]].reset_index(drop=True).join(blocks.features)
+
+    ends = history_blocks(readings, config, block_rows).applyInPandas(hour_ends, f"worker_id string, hour timestamp, {_FEATURES}")
+    return ends.select("worker_id", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"), *FEATURE_COLUMNS,
+                       rule_class().alias("risk_class"))
+
+
+def high_risk_spells(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Every longest run of a worker's readings at which the rule said high.
+
+    ``max_drop`` is the largest drop from the peak in it, and ``ongoing`` says
+    whether it holds the worker's newest reading. Gaps in time don't end a spell.
+    """
+    def runs(frame: pd.DataFrame) -> pd.DataFrame:
+        blocks = _Blocks(frame, block_rows, config)
+        drop = blocks.features["total_change"].to_numpy()
+        high = rule_classes(drop, blocks.features["change_rate"]) == HIGH
+        begins = np.diff(blocks.number, prepend=0) > 0
+        ends = np.append(begins[1:], True)[:len(begins)]
+        start = np.flatnonzero(high & (begins | ~np.append(False, high[:-1])[:len(high)]))
+        end = np.flatnonzero(high & (ends | ~np.append(high[1:], False)[:len(high)]))
+        first, last = blocks.rows.loc[blocks.at[start]], blocks.rows.loc[blocks.at[end]]
+        # Between the starts of two runs, all rows outside the first one count as no drop.
+        return pd.DataFrame({
+            "worker_id": first["worker_id"].to_numpy(), "start_id": first["id"].to_numpy(), "start_time": first["event_time"].to_numpy(),
+            "end_time": last["event_time"].to_numpy(), "first": first["place"].to_numpy(), "last": last["place"].to_numpy(),
+            "max_drop": np.maximum.reduceat(np.where(high, drop, 0.0), start) if len(start) else [],
+            "n_rows": first["n_rows"].to_numpy(), "at_edge": begins[start] | ends[end]})
+
+    found = history_blocks(readings, config, block_rows).applyInPandas(runs, _SPELL)
+    # Runs at the edges of blocks, two for each block at most, may go on in the next one.
+    order = Window.partitionBy("worker_id", "at_edge").orderBy("first")
+    goes_on = F.col("at_edge") & F.col("first").eqNullSafe(F.lag("last").over(order) + 1)
+    begun = F.last(F.when(~goes_on, F.col("start_id")), ignorenulls=True).over(order)
+    edges = found.where("at_edge").withColumn("spell", begun)
+    joined = edges.groupBy("worker_id", F.col("spell").alias("start_id")).agg(
+        F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), F.min("first").alias("first"),
+        F.max("last").alias("last"), F.max("max_drop").alias("max_drop"), F.max("n_rows").alias("n_rows"))
+    return found.where("not at_edge").drop("at_edge").unionByName(joined).select(
+        "start_id", "worker_id", "start_time", "end_time", (F.col("last") - F.col("first") + 1).alias("readings"), "max_drop",
+        (F.col("last") == F.col("n_rows")).alias("ongoing"))
+
+
+# Reference SQL (DuckDB). A class is high by the drop alone, as the slope is clamped.
+HIGH_RISK_SPELLS_SQL = "WITH " + HISTORY_SQL + """,
+dropped AS (
+  SELECT *, row_number() OVER w AS place, count(*) OVER (PARTITION BY worker_id) AS n,
+         max(percent_mvc) OVER (PARTITION BY worker_id ORDER BY t, id ROWS BETWEEN 119 PRECEDING AND CURRENT ROW) - percent_mvc AS total_change
+  FROM history WINDOW w AS (PARTITION BY worker_id ORDER BY t, id)
+), high AS (
+  SELECT *, place - row_number() OVER (PARTITION BY worker_id ORDER BY place) AS spell FROM dropped WHERE total_change >= 40 AND place >= 2
+)
+SELECT arg_min(id, place) AS start_id, worker_id, min(t) AT TIME ZONE 'UTC' AS start_time, max(t) AT TIME ZONE 'UTC' AS end_time,
+       count(*) AS readings, max(total_change) AS max_drop, max(place) = any_value(n) AS ongoing
+FROM high GROUP BY worker_id, spell"""

@@ -149,3 +149,9 @@ def test_evolved_schema_reads_missing_columns_as_null(spark):
                                    "id long, worker_id string, timestamp string, percent_mvc double")
     row = conform(legacy).first()
     assert row.ts is None and row.rms is None and row.type is None and row.batch_id is None
+
+
+def test_empty_containers_are_times_that_do_not_parse(spark):
+    values = ("[]", "{}", '"x"', "null", "0", "false", '""')
+    got = elements(spark, ["[" + ",".join('{"timestamp":%s,"ts":1700000000}' % v for v in values) + "]"])
+    assert got.ts.tolist() == [RECEIVED_EPOCH] * 3 + [1.7e9] * 4

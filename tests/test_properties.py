@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from myoflow.functions import json_number, parse_iso_instant, probe
+from myoflow.functions import json_number, parse_iso_instant
 
 NUMBER_TEXT = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*", re.ASCII)
 ISO_TEXT = re.compile(r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?")
@@ -54,8 +54,7 @@ values = st.one_of(numeric_text, junk_text, st.integers(-10**6, 10**6),
 def test_json_number_follows_the_rule(spark, batch):
     docs = [(i, json.dumps({"v": v})) for i, v in enumerate(batch)]
     df = spark.createDataFrame(docs, "i int, doc string").withColumn("_j", F.expr("parse_json(doc)"))
-    df, jv = probe(df, "v", F.try_variant_get("_j", "$.v", "variant"))
-    got = {r.i: r.n for r in df.select("i", json_number(jv).alias("n")).collect()}
+    got = {r.i: r.n for r in df.select("i", json_number(F.col("_j"), "$.v").alias("n")).collect()}
     for i, v in enumerate(batch):
         want = expected_number(v)
         assert (got[i] is None) == (want is None), (v, got[i])

@@ -12,7 +12,7 @@ from myoflow.operators.history import latest_n, worker_history
 from myoflow.plans import ingest as plans
 from myoflow.plans import reports
 from myoflow.config import EngineConfig
-from myoflow.plans.receipts import ingest_receipts, receipt_keys, receipt_windows
+from myoflow.plans.receipts import ingest_receipts, receipt_keys, receipt_states
 from myoflow.plans.timeline import risk_asof_timeline
 from myoflow.sources.store import conform
 from tests.builders import readings, series
@@ -61,7 +61,7 @@ def test_receipts_match_a_brute_force_replay(spark, block_rows, newest):
         (8, base + dt.timedelta(hours=8), '[{"worker_id":"a","percent_mvc":0,"type":"heartbeat"}]'),
     ])
     new_rows = plans.new_upload_rows(ups, 100)
-    got_windows = receipt_windows(conform(stored), new_rows, receipt_keys(new_rows), cfg, block_rows).cache()
+    states = {r.mark: r for r in receipt_states(conform(stored), new_rows, receipt_keys(new_rows), cfg, block_rows).collect()}
     got = ingest_receipts(conform(stored), new_rows, rule_scorer, cfg, block_rows=block_rows) \
         .orderBy("batch_id").toPandas()
     everything = conform(stored).unionByName(new_rows.select(*conform(stored).columns)).cache()
@@ -77,17 +77,12 @@ def test_receipts_match_a_brute_force_replay(spark, block_rows, newest):
             continue
         expected = rule_scorer(fatigue_features(latest, config=cfg)).first()
         assert row.risk_status == "ok" and row.risk_level == expected.risk_class + 1
-        feats = fatigue_features(receipt_rows(got_windows, r.batch_id), ("batch_id",), cfg).first()
         for c in ("current_mvc", "total_change", "change_rate", "avg_mvc", "std_mvc"):
-            assert abs(getattr(feats, c) - getattr(expected, c)) < 1e-9, (r.batch_id, c)
-    assert got.inserted.tolist() == [2, 1, 2, 1, 2, 7, 3]
+            assert abs(getattr(states[r.batch_id], c) - getattr(expected, c)) < 1e-9, (r.batch_id, c)
+    assert got.inserted.tolist() == [2, 1, 2, 1, 2, 7, 3, 1]
     assert got.risk_status.tolist()[3] == "insufficient" and got.risk_color.tolist()[3] == "#95a5a6"
 
 
-def receipt_rows(windows, batch_id):
-    return windows.where((F.col("batch_id") == batch_id) & F.col("id").isNotNull())
-
-
 def test_hourly_timeline_matches_direct_computation(spark):
     rows = series("w", [50 + (i % 9) - i * 0.2 for i in range(300)], step_minutes=0.75)
     df = readings(spark, rows)
