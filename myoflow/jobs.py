@@ -23,7 +23,7 @@ from myoflow.operators.risk import decode_risk, rule_labels
 from myoflow.operators import ingest as ing
 from myoflow.operators import timeseries as ts
 from myoflow.plans import ingest as ingest_plans
-from myoflow.plans import reports
+from myoflow.plans import reports, service
 from myoflow.plans.current_risk import current_features, rule_risk_now
 from myoflow.plans.maintenance import delete_report
 from myoflow.plans.receipts import ingest_receipts
@@ -341,6 +341,15 @@ def _ingest_into_store(spark, base_dir) -> ReadingsStore:
     return store
 
 
+def _quarantine_rejected(spark, uploads=None, strict=None, name=""):
+    """Keep rejected uploads and strict readings below ``name``, each once."""
+    if uploads is not None:
+        ingest_plans.quarantine(ing.quarantine_uploads(uploads), state_dir(spark, "quarantine", name, "uploads"), "batch_id")
+    if strict is not None:
+        ingest_plans.quarantine(ing.validate_readings(strict, CFG).where(~F.col("valid")).drop("valid"),
+                                state_dir(spark, "quarantine", name, "strict"), "id")
+
+
 def ingest_uploads_job(spark, base_dir):
     """Append every new upload to the store and quarantine those rejected; report each upload's outcome."""
     _ingest_into_store(spark, base_dir)
@@ -385,6 +394,17 @@ def ingest_strict_uploads_job(spark, base_dir):
     return ing.strict_readings(strict, CFG).drop("received_at")
 
 
+def answer_status_requests_job(spark, base_dir):
+    """Take everything that arrived into the shared store, quarantine what it can't
+    hold, and answer each status request as of its moment."""
+    uploads, strict, clears, requests = (read_table(spark, base_dir, t) for t in ("uploads", "strict_uploads", "clear_requests", "worker_requests"))
+    before = read_evolved_schema_job(spark, base_dir)
+    store = ReadingsStore(spark, state_dir(spark, "stores", f"service-{_key(base_dir)}")).create_if_absent(before)
+    service.take_in(store, uploads, strict, clears, CFG)
+    _quarantine_rejected(spark, uploads, strict, f"service-{_key(base_dir)}")
+    return service.answer_status_requests(requests, before, service.arrivals(uploads, strict, CFG), clears, _model_scorer(spark, base_dir), CFG)
+
+
 # -- store --------------------------------------------------------------------
 def read_evolved_schema_job(spark, base_dir):
     readings = _readings(spark, base_dir)

@@ -76,21 +76,22 @@ def status_report(readings: DataFrame, ids: DataFrame | None, scorer: Scorer,
     ids = stored_ids(readings) if ids is None else ids
     scored = decode_risk(scorer(fatigue_features(latest, KEYS, config)))
     summary = _row_summary(latest)
-    ok = F.col("status") == STATUS_OK
-    low = lambda c, default: F.when(ok, F.col(c)).otherwise(F.lit(default))
     return (ids.join(summary, "worker_id", "left")
             .join(scored.select("worker_id", "risk_class", "risk_label", "risk_level", "risk_color",
                                 "prob_low", "prob_medium", "prob_high"), "worker_id", "left")
-            .withColumn("status", _status(F.col("n_rows")))
-            .select("worker_id", "status",
-                    low("risk_label", RISK_LABELS[0]).alias("risk_label"),
-                    low("risk_level", 1).cast("int").alias("risk_level"),
-                    low("risk_color", RISK_COLORS[0]).alias("risk_color"),
-                    low("risk_class", 0).cast("int").alias("risk_class"),
-                    F.when(ok, F.col("prob_low")).alias("prob_low"),
-                    F.when(ok, F.col("prob_medium")).alias("prob_medium"),
-                    F.when(ok, F.col("prob_high")).alias("prob_high"),
-                    "last_timestamp", "last_percent_mvc", "last_rms"))
+            .select(*status_columns()))
+
+
+def status_columns() -> list[F.Column]:
+    """The report's columns from the number of rows, the scorer's and the last reading's columns."""
+    status = _status(F.col("n_rows"))
+    ok = status == STATUS_OK
+    low = lambda c, default: F.when(ok, F.col(c)).otherwise(F.lit(default))
+    return [F.col("worker_id"), status.alias("status"), low("risk_label", RISK_LABELS[0]).alias("risk_label"),
+            low("risk_level", 1).cast("int").alias("risk_level"), low("risk_color", RISK_COLORS[0]).alias("risk_color"),
+            low("risk_class", 0).cast("int").alias("risk_class"),
+            *[F.when(ok, F.col(c)).alias(c) for c in ("prob_low", "prob_medium", "prob_high")],
+            F.col("last_timestamp"), F.col("last_percent_mvc"), F.col("last_rms")]
 
 
 STATUS_COLUMNS = ["worker_id", "status", "risk_label", "risk_level", "risk_color", "prob_low",
