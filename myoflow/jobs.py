@@ -19,11 +19,12 @@ from myoflow.operators.features import adaptive_window, latest_reading
 from myoflow.operators.history import (
     drop_invalid_readings, exclude_heartbeats, latest_n, worker_history,
 )
+from myoflow.operators.inference import DenseLayer
 from myoflow.operators.risk import decode_risk, rule_labels
 from myoflow.operators import ingest as ing
 from myoflow.operators import timeseries as ts
 from myoflow.plans import ingest as ingest_plans
-from myoflow.plans import reports, service
+from myoflow.plans import backtest, coverage, reports, service, settings
 from myoflow.plans.current_risk import current_features, rule_risk_now
 from myoflow.plans.maintenance import delete_report
 from myoflow.plans.receipts import ingest_receipts
@@ -224,6 +225,30 @@ def worker_summary_job(spark, base_dir):
     return reports.worker_summary(_readings(spark, base_dir), _model_scorer(spark, base_dir), CFG)
 
 
+def forecast_with_model_job(spark, base_dir):
+    """Every worker's forecast by the supplied sequence model, or by the line if there is none."""
+    model = DenseLayer.supplied(read_table(spark, base_dir, "sequence_model"), read_table(spark, base_dir, "scaler_params"))
+    return reports.forecast_report(_readings(spark, base_dir), None, _model_scorer(spark, base_dir), CFG, model=model)
+
+
+def forecast_backtest_job(spark, base_dir):
+    rows = read_table(spark, base_dir, "service_settings").collect()
+    tried = [backtest.ForecastSettings(r["settings_id"], r["step_min"], r["history_len"], r["horizon"]) for r in rows]
+    return backtest.forecast_backtest(_readings(spark, base_dir), tried, CFG)
+
+
+def train_forecast_model_job(spark, base_dir):
+    return backtest.train_forecast_model(spark, _readings(spark, base_dir), state_dir(spark, "forecast_model", _key(base_dir)), config=CFG)
+
+
+def worker_coverage_job(spark, base_dir):
+    return coverage.worker_coverage(_readings(spark, base_dir))
+
+
+def fleet_envelope_drop_job(spark, base_dir):
+    return coverage.fleet_envelope_drop(_readings(spark, base_dir), CFG)
+
+
 # -- time series --------------------------------------------------------------
 def _grid(spark, base_dir):
     latest = _latest(spark, base_dir, CFG.forecast_rows)
@@ -374,6 +399,10 @@ def ingest_receipts_job(spark, base_dir):
     return ingest_receipts(conform(readings), new_rows, _model_scorer(spark, base_dir), CFG)
 
 
+def settings_trial_job(spark, base_dir):
+    return settings.settings_trial(_uploads(spark, base_dir), read_table(spark, base_dir, "service_settings"), CFG)
+
+
 def validate_readings_job(spark, base_dir):
     return ing.validate_readings(read_table(spark, base_dir, "strict_uploads"), CFG).select(
         "id", "percent_mvc", "valid")
@@ -457,6 +486,16 @@ def stream_ingest_job(spark, base_dir):
     return stored_upload_rows(store)
 
 
+def stream_ingest_receipts_job(spark, base_dir):
+    """Run the receipt stream over the uploads table until it has caught up; return each upload's receipt."""
+    from myoflow.streaming.ingest_stream import upload_stream
+    from myoflow.streaming.receipt_stream import current_receipts, start_receipt_stream
+    folder = state_dir(spark, "receipts", _key(base_dir))
+    start_receipt_stream(spark, upload_stream(spark, f"{base_dir.rstrip('/')}/uploads.parque[t]"), _readings(spark, base_dir),
+                         _store_for(spark, base_dir, "receipts"), _model_scorer(spark, base_dir), folder, config=CFG).awaitTermination()
+    return current_receipts(spark, folder)
+
+
 def stream_risk_job(spark, base_dir):
     """Run the risk stream over the readings table until it has caught up;
     return each worker's current score."""

@@ -9,11 +9,14 @@ sequences, so inference runs where the data lies.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -61,3 +64,45 @@ def model_forecast(scaled: DataFrame, make_predict_fn: Callable[[], Callable],
     clamped = F.transform(F.slice(out, 1, horizon),
                           lambda v: F.least(F.greatest(v, F.lit(0.0)), F.lit(config.percent_max)))
     return scaled.select("worker_id", "scaler_id", F.lit("model").alias("source"), clamped.alias("forecast"))
+
+
+@dataclass(frozen=True)
+class DenseLayer:
+    """A sequence model of one layer with the scaling of its input: outputs in %MVC, one step apart."""
+    bias: np.ndarray
+    weights: np.ndarray  # outputs x history, from the oldest value to the newest
+    offset: float
+    scale: float
+
+    @classmethod
+    def supplied(cls, outputs: DataFrame, scalers: DataFrame) -> "DenseLayer | None":
+        """The model in the tables of its outputs and of fitted scalers, of which the
+        first counts; None if either is empty. Both are parameters, a few rows each."""
+        rows, scaler = outputs.orderBy("output_id").collect(), scalers.orderBy("scaler_id").first()
+        if not rows or scaler is None:
+            return None
+        return cls(np.array([r["bias"] for r in rows]), np.array([r["weights"] for r in rows]), scaler["offset"], scaler["scale"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Add this model to those at ``path``, where the newest counts."""
+        now = time.time_ns()
+        rows = [(now, i, float(b), w.tolist(), float(self.offset), float(self.scale)) for i, (b, w) in enumerate(zip(self.bias, self.weights))]
+        spark.createDataFrame(rows, _SAVED).coalesce(1).write.mode("append").parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "DenseLayer":
+        saved = spark.read.schema(_SAVED).parquet(path)
+        rows = saved.where(F.col("saved_at") == saved.agg(F.max("saved_at")).first()[0]).orderBy("output").collect()
+        return cls(np.array([r["bias"] for r in rows]), np.array([r["weights"] for r in rows]), rows[0]["offset"], rows[0]["scale"])
+
+    def forecast(self, history: Column) -> Column:
+        """All outputs for each array of history values."""
+        @F.pandas_udf("array<double>")
+        def outputs(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for batch in batches:
+                x = (np.stack(batch) - self.offset) / self.scale if len(batch) else np.empty((0, self.weights.shape[1]))
+                yield pd.Series(list(x @ self.weights.T + self.bias), dtype="object")
+        return outputs(history)
+
+
+_SAVED = "saved_at long, output int, bias double, weights array<double>, offset double, scale double"

@@ -149,12 +149,14 @@ def horizon_rows(tail: DataFrame, fits: DataFrame, keys: Sequence[str] = ("worke
                  config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per key and horizon m: the tail grid rows followed by forecast steps 1..m,
     as feature input (event_time, percent_mvc, id, rank 1 = newest) with the
-    whole grid's peak in ``grid_peak``."""
+    whole grid's peak in ``grid_peak``. The steps are the line's, or those in the
+    column ``forecast`` of ``fits``."""
     horizons = F.array(*[F.lit(h) for h in config.horizons])
     past = (tail.select(*keys, "idx", "percent_mvc", "grid_peak")
             .withColumn("horizon", F.explode(horizons)))
     future = (fits.select(*keys, "grid_end", "grid_peak",
-                          F.posexplode(forecast_values(config)).alias("_i", "percent_mvc"))
+                          F.posexplode(F.col("forecast") if "forecast" in fits.columns else forecast_values(config))
+                          .alias("_i", "percent_mvc"))
               .withColumn("horizon", F.explode(horizons))
               .where(F.col("_i") < F.col("horizon"))
               .select(*keys, (F.col("grid_end") + F.col("_i") + 1).alias("idx"),

@@ -24,9 +24,10 @@ from myoflow.model.risk_model import Scorer
 from myoflow.session import materialize
 from myoflow.operators.features import fatigue_features
 from myoflow.operators.history import latest_n, worker_history
+from myoflow.operators.inference import DenseLayer
 from myoflow.operators.risk import decode_risk
 from myoflow.operators.timeseries import (
-    forecast_values, grid_ranges, grid_tail, horizon_rows, linear_fit,
+    forecast_values, grid_ranges, grid_tail, history_sequence, horizon_rows, linear_fit,
 )
 
 KEYS = ("worker_id",)
@@ -122,13 +123,14 @@ def _classes_by_horizon(scored: DataFrame, config: EngineConfig) -> DataFrame:
 
 def forecast_report(readings: DataFrame, ids: DataFrame | None, scorer: Scorer,
                     config: EngineConfig = DEFAULT_CONFIG, rows: int | None = None,
-                    min_rows: int | None = None) -> DataFrame:
+                    min_rows: int | None = None, model: DenseLayer | None = None) -> DataFrame:
     """Forecast of each id's next ``forecast_horizon`` minutes and its risk at each horizon.
 
     'refused' under ``min_forecast_rows`` rows, 'insufficient' under
     ``history_length`` grid points, else 'ok' with the straight-line forecast
-    ('naive') and the scorer's class at each horizon. ``ids=None`` reports
-    every stored worker without filtering the history.
+    ('naive'), or that of the sequence ``model`` ('lstm'), and the scorer's class
+    at each horizon. ``ids=None`` reports every stored worker without filtering
+    the history.
     """
     n_rows = rows or config.forecast_rows
     gate = config.min_forecast_rows if min_rows is None else min_rows
@@ -144,9 +146,14 @@ def forecast_report(readings: DataFrame, ids: DataFrame | None, scorer: Scorer,
     points = ranges.groupBy("worker_id").agg(F.max("grid_points").alias("grid_points"))
     eligible = ranges.where((F.col("n_rows") >= gate) & (F.col("grid_points") >= config.history_length))
     tail = grid_tail(eligible, KEYS, config)
-    fits = linear_fit(tail, KEYS)
+    fits = linear_fit(tail, KEYS).withColumn("forecast", forecast_values(config))
+    if model is not None:
+        outputs = F.slice(model.forecast(F.col("history")), 1, config.forecast_horizon)
+        clamped = F.transform(outputs, lambda v: F.least(F.greatest(v, F.lit(0.0)), F.lit(config.percent_max)))
+        modelled = history_sequence(tail, KEYS, config).select("worker_id", clamped.alias("forecast"))
+        fits = materialize(fits.drop("forecast").join(modelled, "worker_id"), "modelled")
     classes = _classes_by_horizon(scorer(horizon_features(tail, fits, config)), config)
-    forecasts = fits.select("worker_id", forecast_values(config).alias("forecast"))
+    forecasts = fits.select("worker_id", "forecast")
     n = F.coalesce(F.col("n_rows"), F.lit(0))
     status = (F.when(n < gate, "refused")
               .when(F.coalesce(F.col("grid_points"), F.lit(0)) < config.history_length, "insufficient")
@@ -158,7 +165,7 @@ def forecast_report(readings: DataFrame, ids: DataFrame | None, scorer: Scorer,
             .select("worker_id", "status", "last_update",
                     F.lit(config.forecast_horizon).cast("int").alias("horizon_min"),
                     F.lit(config.grid_step_minutes).cast("int").alias("step_min"),
-                    F.when(ok, F.lit("naive")).alias("source"),
+                    F.when(ok, F.lit("naive" if model is None else "lstm")).alias("source"),
                     F.when(ok, F.col("forecast")).alias("forecast"),
                     *[F.when(ok, F.col(f"risk_class_{h}")).alias(f"risk_class_{h}")
                       for h in config.horizons]))

@@ -24,17 +24,21 @@ _SPELL = ("worker_id string, start_id long, start_time timestamp, end_time times
           " n_rows long, at_edge boolean")
 
 
-def history_blocks(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG, block_rows: int = BLOCK_ROWS) -> GroupedData:
-    """Each worker's history in time order, cut into blocks (see :func:`in_blocks`), many of which make a group."""
+def history_blocks(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG, block_rows: int = BLOCK_ROWS,
+                   before: int | None = None) -> GroupedData:
+    """Each worker's history in time order, cut into blocks that repeat the ``before``
+    rows before them, by default those that features need. Many blocks make a group."""
     hourly = worker_history(readings, config).withColumn("hour", utc_hour(F.col("event_time")))
     placed = with_places(hourly, "hour", ["event_time", "id"])
-    return dealt_out(in_blocks(placed, config.status_rows - 1, block_rows), ["worker_id", "block"], readings.count())
+    return dealt_out(in_blocks(placed, config.status_rows - 1 if before is None else before, block_rows), ["worker_id", "block"], readings.count())
 
 
-class _Blocks:
-    """Some blocks in order: the rows that have a risk of their own, not repeated from the block before, and their features."""
+class Blocks:
+    """Blocks in order. ``at`` are the rows that are a block's own, not repeated from
+    the one before, and the worker's second or later; ``number`` is the block of
+    each of them and ``first`` the row at which that begins."""
 
-    def __init__(self, frame: pd.DataFrame, block_rows: int, config: EngineConfig, only_hour_ends: bool = False):
+    def __init__(self, frame: pd.DataFrame, block_rows: int, only_hour_ends: bool = False):
         worker = pd.factorize(frame["worker_id"])[0]
         order = np.lexsort([frame["place"], frame["block"], worker])
         self.rows, worker = frame.iloc[order].reset_index(drop=True), worker[order]
@@ -45,8 +49,10 @@ class _Blocks:
             own &= place == self.rows["chunk_end"].to_numpy()
         self.at = np.flatnonzero(own)
         self.number = np.cumsum(begins)[self.at]
-        self.features = features_along(self.rows["percent_mvc"].to_numpy(), micros_of(self.rows["event_time"]), self.at,
-                                       np.flatnonzero(begins)[self.number - 1], config)
+        self.first = np.flatnonzero(begins)[self.number - 1]
+
+    def features(self, config: EngineConfig) -> pd.DataFrame:
+        return features_along(self.rows["percent_mvc"].to_numpy(), micros_of(self.rows["event_time"]), self.at, self.first, config)
 
 
 def risk_asof_timeline(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG, block_rows: int = BLOCK_ROWS) -> DataFrame:
@@ -54,8 +60,8 @@ def risk_asof_timeline(readings: DataFrame, config: EngineConfig = DEFAULT_CONFI
     newest ``status_rows`` rows before the hour's end (late rows count at
     their own time)."""
     def hour_ends(frame: pd.DataFrame) -> pd.DataFrame:
-        blocks = _Blocks(frame, block_rows, config, only_hour_ends=True)
-        return blocks.rows.loc[blocks.at, ["worker_id", "hour"]].reset_index(drop=True).join(blocks.features)
+        blocks = Blocks(frame, block_rows, only_hour_ends=True)
+        return blocks.rows.loc[blocks.at, ["worker_id", "hour"]].reset_index(drop=True).join(blocks.features(config))
 
     ends = history_blocks(readings, config, block_rows).applyInPandas(hour_ends, f"worker_id string, hour timestamp, {_FEATURES}")
     return ends.select("worker_id", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"), *FEATURE_COLUMNS,
@@ -69,9 +75,10 @@ def high_risk_spells(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG,
     whether it holds the worker's newest reading. Gaps in time don't end a spell.
     """
     def runs(frame: pd.DataFrame) -> pd.DataFrame:
-        blocks = _Blocks(frame, block_rows, config)
-        drop = blocks.features["total_change"].to_numpy()
-        high = rule_classes(drop, blocks.features["change_rate"]) == HIGH
+        blocks = Blocks(frame, block_rows)
+        features = blocks.features(config)
+        drop = features["total_change"].to_numpy()
+        high = rule_classes(drop, features["change_rate"]) == HIGH
         begins = np.diff(blocks.number, prepend=0) > 0
         ends = np.append(begins[1:], True)[:len(begins)]
         start = np.flatnonzero(high & (begins | ~np.append(False, high[:-1])[:len(high)]))

@@ -33,6 +33,12 @@ SCHEMAS: dict[str, str] = {
     # Bounds of the risk model's training draw, in model input order.
     "feature_ranges": (
         "feature_id BIGINT, feature STRING, lo DOUBLE, hi DOUBLE"),
+    # A supplied forecast model: one dense layer, a row for each output.
+    "sequence_model": "output_id BIGINT, bias DOUBLE, weights ARRAY<DOUBLE>",
+    # Settings that the service could run with.
+    "service_settings": (
+        "settings_id BIGINT, step_min BIGINT, history_len BIGINT, horizon BIGINT, "
+        "default_worker STRING, sensor_max DOUBLE"),
 }
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("readings", "legacy_readings", "uploads", "strict_uploads", "worker_requests",
-          "clear_requests", "scaler_params", "feature_ranges")
+          "clear_requests", "scaler_params", "feature_ranges", "sequence_model", "service_settings")
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

@@ -6,10 +6,19 @@ import uuid
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from myoflow.config import EngineConfig
 from myoflow.operators import ingest as ing
+from myoflow.operators.features import fatigue_features
+from myoflow.operators.history import latest_n
+from myoflow.operators.risk import rule_labels
+from myoflow.operators.timeseries import grid_ranges
 from myoflow.plans import ingest as plans
 from myoflow.plans.maintenance import delete_report
+from myoflow.plans.settings import settings_trial
 from myoflow.session import sub_dir
+from myoflow.sources import read_table
 from myoflow.sources.store import ReadingsStore, conform
 from tests.builders import readings
 
@@ -155,3 +164,26 @@ def test_empty_containers_are_times_that_do_not_parse(spark):
     values = ("[]", "{}", '"x"', "null", "0", "false", '""')
     got = elements(spark, ["[" + ",".join('{"timestamp":%s,"ts":1700000000}' % v for v in values) + "]"])
     assert got.ts.tolist() == [RECEIVED_EPOCH] * 3 + [1.7e9] * 4
+
+
+def test_settings_trial_equals_the_jobs_run_with_each_setting(spark, data_root):
+    rows = [(1, 1, 60, 30, "user001", float("nan")), (2, 1, 30, 15, "user001", 1023.0), (3, 5, 8, 6, "w9", None), (9, 2, 1, 3, "shared", 0.0)]
+    settings = spark.createDataFrame(rows, "settings_id long, step_min long, history_len long, horizon long, default_worker string, sensor_max double")
+    sent = read_table(spark, f"{data_root}/sf0.001", "uploads")
+    got = {r["settings_id"]: r for r in settings_trial(sent, settings).collect()}
+    for number, step, length, _, default, full in rows:
+        cfg = EngineConfig(step, length, default_worker=default, scale_hint=full if full and full > 0 else None)
+        found = ing.normalize_readings(sent, cfg).cache()
+        row, all_rows = got[number], found.toPandas()
+        assert (row["readings"], row["default_rows"], row["limit_rows"]) == (
+            len(all_rows), (all_rows.worker_id == default).sum(), (all_rows.percent_mvc == 120).sum())
+        assert abs(row["mean_mvc"] - all_rows.percent_mvc.mean()) < 1e-9
+        history = (found.where("type is null or type <> 'heartbeat'").withColumnRenamed("timestamp", "event_time")
+                   .withColumn("id", F.struct("batch_id", "pos")))
+        risks = [r["risk_class"] for r in rule_labels(fatigue_features(latest_n(history, 120), config=cfg)).collect()]
+        assert [row["low_workers"], row["medium_workers"], row["high_workers"]] == [risks.count(k) for k in range(3)]
+        latest = latest_n(history, 4 * length)
+        many = {r["worker_id"] for r in latest.groupBy("worker_id").count().where(F.col("count") >= max(5, length // 4)).collect()}
+        points = grid_ranges(latest, config=cfg).where(F.col("grid_points") >= length).select("worker_id").distinct().collect()
+        assert row["forecast_workers"] == len(many & {r["worker_id"] for r in points})
+    assert settings_trial(sent.where("false"), settings).first()["readings"] == 0

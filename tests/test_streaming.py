@@ -4,15 +4,17 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from myoflow.model.risk_model import load_or_train_model
+from myoflow.model.risk_model import load_or_train_model, rule_scorer
 from myoflow.operators.ingest import normalize_readings
 from myoflow.plans.current_risk import current_features
 from myoflow.session import sub_dir
 from myoflow.sources import read_table
-from myoflow.sources.store import ReadingsStore
+from myoflow.sources.store import ReadingsStore, conform
 from myoflow.sources.tables import SCHEMAS
-from myoflow.plans.ingest import read_quarantine
+from myoflow.plans.ingest import id_floor, new_upload_rows, read_quarantine
+from myoflow.plans.receipts import ingest_receipts
 from myoflow.streaming.ingest_stream import start_ingest_stream, stored_upload_rows
+from myoflow.streaming.receipt_stream import current_receipts, start_receipt_stream
 from myoflow.streaming.risk_stream import latest_risk, start_risk_stream
 from tests.builders import readings, series
 
@@ -98,3 +100,47 @@ def test_delete_marker_clears_stream_state(spark, data_root):
     spark.createDataFrame([("a",)], "worker_id string").write.parquet(deletes + "/p1")
     run()
     assert sorted(latest_risk(spark, results).toPandas().worker_id) == ["b"]
+
+
+def test_streamed_receipts_equal_batch_with_late_uploads(spark, data_root):
+    """Uploads arrive latest first, in several micro-batches, one of them twice, with a restart between."""
+    uploads = read_table(spark, f"{data_root}/sf0.001", "uploads")
+    stored = read_table(spark, f"{data_root}/sf0.001", "readings")
+    source, folder = scratch(spark, "src"), scratch(spark, "receipts")
+    store = ReadingsStore(spark, scratch(spark, "store"))
+    third = F.pmod(F.col("batch_id"), F.lit(3))
+    write_parts(uploads, source, [third == 2, third == 1])
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS["uploads"]).option("maxFilesPerTrigger", 1).parquet(source + "/*")
+        start_receipt_stream(spark, stream, stored, store, rule_scorer, folder).awaitTermination()
+
+    run()
+    write_parts(uploads, source, [third == 0, third == 1], first=2)
+    run()
+    rows = new_upload_rows(uploads, id_floor(stored))
+    expected = {r["batch_id"]: r for r in ingest_receipts(conform(stored), rows, rule_scorer).collect()}
+    got = {r["batch_id"]: r for r in current_receipts(spark, folder).collect()}
+    assert got.keys() == expected.keys() and len(got) > 20
+    assert all(got[k][c] == r[c] for k, r in expected.items() for c in ("inserted", "worker_id", "risk_status", "risk_level", "risk_color"))
+    assert store.read().count() == rows.count()
+
+
+def test_deleted_worker_leaves_the_risk_stream(spark, data_root):
+    """The stream over a store hears of its deletes."""
+    model, _ = load_or_train_model(spark, read_table(spark, f"{data_root}/sf0.001", "feature_ranges"), None)
+    data = readings(spark, series("a", [50, 51, 52]) + series("b", [40, 41]))
+    store = ReadingsStore(spark, scratch(spark, "store"), buckets=2).create_if_absent(data)
+    source, ckpt, results = (scratch(spark, n) for n in ("src", "ckpt", "results"))
+    data.coalesce(1).write.parquet(source + "/p0")
+    store.delete_workers(spark.createDataFrame([("nobody",)], "worker_id string"))
+
+    def run():
+        stream = spark.readStream.schema(SCHEMAS["readings"]).parquet(source + "/*")
+        deletes = spark.readStream.schema("worker_id string").parquet(store.delete_feed)
+        start_risk_stream(spark, stream, model, results, ckpt, deletes=deletes).awaitTermination()
+        return sorted(r["worker_id"] for r in latest_risk(spark, results).collect())
+
+    assert run() == ["a", "b"]
+    store.delete_workers(spark.createDataFrame([("a",)], "worker_id string"))
+    assert run() == ["b"]
