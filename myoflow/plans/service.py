@@ -36,13 +36,16 @@ def _arrival(df: DataFrame, time: str, kind: int, number: str, pos: str | None =
 
 
 def arrivals(uploads: DataFrame, strict: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The rows that uploads and strict readings add to the store, with their places in the order of arrival."""
+    """The rows that uploads and strict readings add to the store, with their places in the order of arrival.
+
+    They are written once, so that later filters on them don't repeat the parsing."""
     elements = resolve_elements(explode_elements(with_upload_summary(parse_uploads(uploads), config)), config).where(~F.col("rejected"))
     columns = ["worker_id", "timestamp", "percent_mvc", "ts", "rms", "type", *ORDER]
     sent = _arrival(elements, "received_at", UPLOAD, "batch_id", "pos").withColumn("timestamp", iso_text(F.col("timestamp")))
     single = _arrival(strict_readings(strict, config).where("accepted"), "received_at", STRICT, "id").withColumn(
         "timestamp", F.coalesce("time_text", iso_text(F.col("received_at"))))
-    return sent.select(*columns).unionByName(single.select(*[c for c in columns if c not in ("ts", "rms")]), allowMissingColumns=True)
+    rows = sent.select(*columns).unionByName(single.select(*[c for c in columns if c not in ("ts", "rms")]), allowMissingColumns=True)
+    return materialize(rows, "arrivals")
 
 
 def eras(clears: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
