@@ -33,7 +33,9 @@ RECEIPTS_DDL = ("batch_id BIGINT, inserted INT, worker_id STRING, risk_status ST
 
 def _arrived(uploads: DataFrame, config: EngineConfig) -> DataFrame:
     """The stored elements of uploads in their order; ``last`` marks the one whose worker a receipt is about."""
-    kept = upload_elements(uploads, config).where(~F.col("rejected"))
+    # Written before it is joined with itself: Spark would parse the second time without keeping the last of repeated keys.
+    kept = materialize(upload_elements(uploads, config).where(~F.col("rejected")).select(
+        "batch_id", "received_at", "pos", "worker_id", "timestamp", "percent_mvc", "rms", "type"), "elements")
     ends = kept.groupBy(F.col("batch_id").alias("number")).agg(F.count(F.lit(1)).cast("int").alias("inserted"), F.max("pos").alias("end"))
     return (kept.select("worker_id", F.unix_micros("received_at").alias("at"), F.lit(0).alias("kind"), F.col("batch_id").alias("number"),
                         F.col("pos").cast("int").alias("pos"), F.col("timestamp").alias("event_time"), "percent_mvc", "rms", "type")
@@ -63,7 +65,7 @@ def start_receipt_stream(spark: SparkSession, uploads: DataFrame, stored: DataFr
     def write_batch(batch: DataFrame, epoch: int) -> None:
         ingest_uploads(batch, store, config=config)
         quarantine(quarantine_uploads(batch), f"{folder}/quarantine", "batch_id")
-        new = materialize(_arrived(batch, config), "arrived")
+        new = _arrived(batch, config)
         new.write.partitionBy("bucket").mode("append").parquet(f"{folder}/arrived")
         buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
         # A micro-batch that is run again has written its elements before.

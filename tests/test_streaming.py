@@ -103,8 +103,10 @@ def test_delete_marker_clears_stream_state(spark, data_root):
 
 
 def test_streamed_receipts_equal_batch_with_late_uploads(spark, data_root):
-    """Uploads arrive latest first, in several micro-batches, one of them twice, with a restart between."""
+    """Uploads arrive latest first, in several micro-batches, one of them twice, with a restart between. One repeats a key."""
     uploads = read_table(spark, f"{data_root}/sf0.001", "uploads")
+    repeated = spark.createDataFrame([(10 ** 6, '{"mvc":15,"mvc":55}')], "batch_id long, payload string")
+    uploads = uploads.unionByName(repeated.withColumn("received_at", F.lit("2025-10-05").cast("timestamp")))
     stored = read_table(spark, f"{data_root}/sf0.001", "readings")
     source, folder = scratch(spark, "src"), scratch(spark, "receipts")
     store = ReadingsStore(spark, scratch(spark, "store"))
