@@ -101,8 +101,9 @@ def group_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     named = (distinct.join(groups.withColumnRenamed("node", "fp"), "fp", "left")
              .withColumn("component", F.coalesce("component", "fp")))
     smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return (prints.join(named.select("fp", "component"), "fp").join(smallest, "component")
-            .select("id", F.col("fp").alias("fingerprint"), "component_id"))
+    # Fingerprints learn their group's smallest id before documents do: a group is as small as its distinct fingerprints.
+    known = materialize(named.join(smallest, "component").select("fp", "component_id"), "groups")
+    return prints.join(known, "fp").select("id", F.col("fp").alias("fingerprint"), "component_id")
 
 
 def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
