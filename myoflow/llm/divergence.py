@@ -30,7 +30,7 @@ TOP_TERMS = 10
 #: Different terms that a task counts before it passes them on.
 HELD = 500_000
 #: Terms compared in one task, and sources that it compares with all others.
-TERMS, SOURCES = 20_000, 256
+TERMS, SOURCES = 1_000, 256
 #: A-Z in lower case, and a blank for each other ASCII character that is no letter.
 TABLE = bytes(c if c > 127 else ord(chr(c).lower()) if chr(c).isalpha() else 32 for c in range(256))
 #: Stands for a source itself, so that it is known even without terms.
