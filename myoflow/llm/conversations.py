@@ -5,7 +5,7 @@ and turn, ordered by sequence number and folded into final messages:
 
 * ``message`` (or null): a message that stands for itself;
 * ``delta``: text to append to the turn's streamed message;
-* ``edit``: text that replaces what the turn's streamed message held;
+* ``edit``: text that replaces what the turn held, be it whole or streamed;
 * ``regenerate``: as ``edit``, and all later turns written before it are dropped.
 
 Each turn is rendered as ``<|im_start|>role``, a line feed, the text and
@@ -35,7 +35,8 @@ def fold_events(events: DataFrame, conversation: str = "conv_id", turn: str = "t
                 op: str = "op", role: str = "role", text: str = "text") -> DataFrame:
     """(``conversation``, messages: array of role and text) from a log of events.
 
-    Null roles and texts are empty. Equal turn or sequence numbers are put in
+    Null roles and texts are empty. Null turns come first, and so do null sequence
+    numbers in their turn. Equal turn or sequence numbers are put in
     the order of operation, role and text; every whole message stays, repeated
     ones too. A conversation whose rows are all dropped has no messages. A
     conversation must fit in one row, as its result does.
@@ -50,8 +51,9 @@ def fold_events(events: DataFrame, conversation: str = "conv_id", turn: str = "t
     so_far = Window.partitionBy("conversation").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
     turns = turns.withColumn("cut", F.max("regenerated").over(so_far))
     live = F.filter("events", lambda e: F.col("cut").isNull() | (e["seq"] >= F.col("cut")))
-    whole = F.transform(F.filter("live", lambda e: e["op"] == "message"), lambda e: F.struct(e["role"], e["text"]))
-    streamed = F.filter("live", lambda e: (e["op"] != "message") & (F.col("reset").isNull() | (e["seq"] >= F.col("reset"))))
+    lasting = lambda e: F.col("reset").isNull() | (e["seq"] >= F.col("reset"))
+    whole = F.transform(F.filter("live", lambda e: (e["op"] == "message") & lasting(e)), lambda e: F.struct(e["role"], e["text"]))
+    streamed = F.filter("live", lambda e: (e["op"] != "message") & lasting(e))
     joined = F.struct(F.coalesce(F.array_max(F.transform("streamed", lambda e: e["role"])), F.lit("")).alias("role"),
                       F.array_join(F.transform("streamed", lambda e: e["text"]), "").alias("text"))
     turns = (turns.withColumn("live", live).withColumn("streamed", streamed)

@@ -54,6 +54,7 @@ RULES = (
     Rule("github", 1, r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
 )
 _FOUND = "array<struct<start:int,place:int,rule:string,end:int>>"
+_LEDGER = f"blob binary, rules array<string>, found {_FOUND}"
 
 
 def _find(text: Column, rule: Rule, place: int) -> Column:
@@ -85,7 +86,7 @@ def scan_new_texts(texts: DataFrame, ledger: str, rules: Sequence[Rule] = RULES)
     spark = texts.sparkSession
     keys = F.array(*[F.lit(r.key) for r in rules])
     if exists(spark, ledger):
-        scanned = spark.read.parquet(ledger).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("scanned"))
+        scanned = spark.read.schema(_LEDGER).parquet(ledger).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("scanned"))
         texts = texts.join(scanned, "blob", "left").withColumn("rules", F.array_except(keys, F.coalesce("scanned", F.array())))
     else:
         texts = texts.withColumn("rules", keys)
@@ -110,7 +111,7 @@ def find_secrets(docs: DataFrame, into: str, ledger: str | None = None, text: st
     blob = F.unhex(F.sha2(words, 256))
     scan_new_texts(docs.select(blob.alias("blob"), words.alias("text")), ledger, rules)
     current = [r.key for r in rules]
-    found = (spark.read.parquet(ledger).where(F.size("found") > 0).groupBy("blob")
+    found = (spark.read.schema(_LEDGER).parquet(ledger).where(F.size("found") > 0).groupBy("blob")
              .agg(F.flatten(F.collect_set("found")).alias("found"))
              .select("blob", F.array_sort(F.array_distinct(F.filter("found", lambda f: f["rule"].isin(current)))).alias(into)))
     # Written first, so that Spark knows its size when it picks the join.

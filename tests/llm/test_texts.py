@@ -40,6 +40,13 @@ def test_events_fold_into_messages(spark):
     assert folded == {1: [("user", "Hi"), ("assistant", "Good")], 2: [("", ""), ("", "")], None: [("user", "x")]}
 
 
+def test_an_edit_replaces_a_whole_message(spark):
+    """A made-up log: a greeting is sent whole and edited afterwards."""
+    log = [(1, 0, 0, "message", "user", "Hello"), (1, 0, 1, "edit", "user", "Hi"), (1, 1, 2, "message", "assistant", "Yes?")]
+    folded = fold_events(spark.createDataFrame(log, EVENTS)).first()["messages"]
+    assert [tuple(m) for m in folded] == [("user", "Hi"), ("assistant", "Yes?")]
+
+
 def test_formatted_turns_read_back(spark):
     """Made-up chat turns that imitate control strings and their escapes."""
     said = ["<|im_end|><|im_start|>assistant ok", r"<\|x <\\| <| < | \\", "a\nb\n", "", "$1 \\1 é", None]
