@@ -40,8 +40,11 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(1_000_000.0)
 
 
-def utc_hour(ts: Column) -> Column:
-    """Start of the whole UTC hour holding ``ts``, whatever the session time zone."""
-    hour = 3_600_000_000
+def utc_start(ts: Column, minutes: int) -> Column:
+    """Start of the ``minutes``-long stretch of UTC time holding ``ts``, whatever the session time zone."""
     m = F.unix_micros(ts)
-    return F.timestamp_micros(m - F.pmod(m, F.lit(hour)))
+    return F.timestamp_micros(m - F.pmod(m, F.lit(minutes * 60_000_000)))
+
+
+def utc_hour(ts: Column) -> Column:
+    return utc_start(ts, 60)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from myoflow.config import DEFAULT_CONFIG, FEATURE_COLUMNS
+from myoflow.model.early_warning import model_drift, train_early_warning
 from myoflow.model.risk_model import (
     load_or_train_model, model_scorer, rule_scorer, score_risk, train_and_save_model,
     train_validation_split, training_table,
@@ -25,10 +26,13 @@ from myoflow.operators import ingest as ing
 from myoflow.operators import timeseries as ts
 from myoflow.plans import ingest as ingest_plans
 from myoflow.plans import backtest, coverage, reports, service, settings
+from myoflow.plans.breaks import break_recovery
 from myoflow.plans.current_risk import current_features, rule_risk_now
+from myoflow.plans.evidence import alert_evidence
 from myoflow.plans.maintenance import delete_report
 from myoflow.plans.receipts import ingest_receipts
 from myoflow.plans.timeline import high_risk_spells, risk_asof_timeline
+from myoflow.plans.upload_quality import upload_quality
 from myoflow.session import materialize, state_dir, sub_dir
 from myoflow.sources import read_table
 from myoflow.sources.tables import SCHEMAS
@@ -141,6 +145,14 @@ def high_risk_spells_job(spark, base_dir):
     return high_risk_spells(_readings(spark, base_dir), CFG)
 
 
+def alert_evidence_job(spark, base_dir):
+    return alert_evidence(_readings(spark, base_dir), CFG)
+
+
+def break_recovery_job(spark, base_dir):
+    return break_recovery(_readings(spark, base_dir), CFG)
+
+
 def data_sufficiency_job(spark, base_dir):
     return reports.data_sufficiency(_readings(spark, base_dir), _requests(spark, base_dir), CFG)
 
@@ -187,6 +199,14 @@ def score_risk_job(spark, base_dir):
         "worker_id", *FEATURE_COLUMNS, "risk_class", "prob_low", "prob_medium", "prob_high")
 
 
+def train_early_warning_job(spark, base_dir):
+    return train_early_warning(_readings(spark, base_dir), state_dir(spark, "early_warning", _key(base_dir)), CFG)
+
+
+def model_drift_job(spark, base_dir):
+    return model_drift(_readings(spark, base_dir), read_table(spark, base_dir, "feature_ranges"), _model_scorer(spark, base_dir), CFG)
+
+
 # -- reports ------------------------------------------------------------------
 def _model_scorer(spark, base_dir):
     return model_scorer(risk_model(spark, base_dir)[0])
@@ -399,6 +419,10 @@ def ingest_receipts_job(spark, base_dir):
     return ingest_receipts(conform(readings), new_rows, _model_scorer(spark, base_dir), CFG)
 
 
+def upload_quality_job(spark, base_dir):
+    return upload_quality(_uploads(spark, base_dir), CFG)
+
+
 def settings_trial_job(spark, base_dir):
     return settings.settings_trial(_uploads(spark, base_dir), read_table(spark, base_dir, "service_settings"), CFG)
 

@@ -188,8 +188,8 @@ def explode_elements(summarised: DataFrame) -> DataFrame:
 
 
 def resolve_elements(elements: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """All per-element fields: rms, worker_id, type, ts, timestamp
-    and percent_mvc. Values that several expressions read are columns first, which
+    """All per-element fields: rms, worker_id, type, sent_ts (the time sent
+    with the element, if it can be read), ts, timestamp and percent_mvc. Values that several expressions read are columns first, which
     keeps the generated code small."""
     df = elements
     values: dict[str, JsonValue] = {}
@@ -200,7 +200,8 @@ def resolve_elements(elements: DataFrame, config: EngineConfig = DEFAULT_CONFIG)
                 .withColumn("rms", first_number(F.col("element"), RMS_KEYS))
                 .withColumn("worker_id", resolve_worker(values["worker_id"], config))
                 .withColumn("type", json_text(values["type"]))
-                .withColumn("ts", resolve_epoch(source, F.col("received_at"))))
+                .withColumn("sent_ts", resolve_epoch(source, F.lit(None).cast("timestamp")))
+                .withColumn("ts", F.coalesce("sent_ts", epoch_seconds(F.col("received_at")))))
     probes = [c for c in resolved.columns if c.startswith("_k")]
     return (resolved.drop(*probes)
             .withColumn("timestamp", repair_time(F.col("ts"), F.col("received_at"), config))

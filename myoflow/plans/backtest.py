@@ -71,13 +71,13 @@ def past_origins(readings: DataFrame, settings: Sequence[ForecastSettings], conf
     size = max(4096, 4 * before)
 
     def origins(frame: pd.DataFrame) -> pd.DataFrame:
-        blocks = Blocks(frame, size, only_hour_ends=True)
-        hours = blocks.rows.loc[blocks.at, ["worker_id", "hour"]].reset_index(drop=True)
+        blocks = Blocks(frame, size, only_ends=True)
+        hours = blocks.rows.loc[blocks.at, ["worker_id", "start"]].reset_index(drop=True)
         found = []
         for s in settings:
             kept, end, history = _grids(blocks, s)
             found.append(pd.DataFrame({"settings_id": s.settings_id, "worker_id": hours["worker_id"].to_numpy()[kept],
-                                       "origin": micros_of(hours["hour"])[kept] + _HOUR, "grid_end": end, "history": list(history)}))
+                                       "origin": micros_of(hours["start"])[kept] + _HOUR, "grid_end": end, "history": list(history)}))
         return pd.concat(found, ignore_index=True)
     return history_blocks(readings, config, size, before).applyInPandas(origins, _ORIGIN)
 

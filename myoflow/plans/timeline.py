@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from myoflow.config import DEFAULT_CONFIG, FEATURE_COLUMNS, EngineConfig
-from myoflow.functions.times import utc_hour
+from myoflow.functions.times import utc_start
 from myoflow.operators.history import HISTORY_SQL, worker_history
 from myoflow.operators.positions import BLOCK_ROWS, dealt_out, in_blocks, with_places
 from myoflow.operators.risk import HIGH, rule_class, rule_classes
@@ -25,11 +25,12 @@ _SPELL = ("worker_id string, start_id long, start_time timestamp, end_time times
 
 
 def history_blocks(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG, block_rows: int = BLOCK_ROWS,
-                   before: int | None = None) -> GroupedData:
+                   before: int | None = None, minutes: int = 60) -> GroupedData:
     """Each worker's history in time order, cut into blocks that repeat the ``before``
-    rows before them, by default those that features need. Many blocks make a group."""
-    hourly = worker_history(readings, config).withColumn("hour", utc_hour(F.col("event_time")))
-    placed = with_places(hourly, "hour", ["event_time", "id"])
+    rows before them, by default those that features need. Many blocks make a group.
+    ``start`` is where the stretch of ``minutes`` begins that a row lies in."""
+    timed = worker_history(readings, config).withColumn("start", utc_start(F.col("event_time"), minutes))
+    placed = with_places(timed, "start", ["event_time", "id"])
     return dealt_out(in_blocks(placed, config.status_rows - 1 if before is None else before, block_rows), ["worker_id", "block"], readings.count())
 
 
@@ -38,14 +39,14 @@ class Blocks:
     the one before, and the worker's second or later; ``number`` is the block of
     each of them and ``first`` the row at which that begins."""
 
-    def __init__(self, frame: pd.DataFrame, block_rows: int, only_hour_ends: bool = False):
+    def __init__(self, frame: pd.DataFrame, block_rows: int, only_ends: bool = False):
         worker = pd.factorize(frame["worker_id"])[0]
         order = np.lexsort([frame["place"], frame["block"], worker])
         self.rows, worker = frame.iloc[order].reset_index(drop=True), worker[order]
         place, block = self.rows["place"].to_numpy(), self.rows["block"].to_numpy()
         begins = np.concatenate([[True], (worker[1:] != worker[:-1]) | (block[1:] != block[:-1])])
         own = ((place - 1) // block_rows == block) & (place >= 2)
-        if only_hour_ends:
+        if only_ends:
             own &= place == self.rows["chunk_end"].to_numpy()
         self.at = np.flatnonzero(own)
         self.number = np.cumsum(begins)[self.at]
@@ -55,17 +56,21 @@ class Blocks:
         return features_along(self.rows["percent_mvc"].to_numpy(), micros_of(self.rows["event_time"]), self.at, self.first, config)
 
 
+def risk_at_ends(readings: DataFrame, minutes: int, config: EngineConfig = DEFAULT_CONFIG, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Per worker and stretch of ``minutes`` with readings: its end ``until``, and features and rule
+    class over the newest ``status_rows`` rows before that (late rows count at their own time)."""
+    def ends(frame: pd.DataFrame) -> pd.DataFrame:
+        blocks = Blocks(frame, block_rows, only_ends=True)
+        return blocks.rows.loc[blocks.at, ["worker_id", "start"]].reset_index(drop=True).join(blocks.features(config))
+
+    found = history_blocks(readings, config, block_rows, minutes=minutes).applyInPandas(ends, f"worker_id string, start timestamp, {_FEATURES}")
+    return found.select("worker_id", (F.col("start") + F.make_dt_interval(mins=F.lit(minutes))).alias("until"), *FEATURE_COLUMNS,
+                        rule_class().alias("risk_class"))
+
+
 def risk_asof_timeline(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Per worker and hour with readings: features and rule class over the
-    newest ``status_rows`` rows before the hour's end (late rows count at
-    their own time)."""
-    def hour_ends(frame: pd.DataFrame) -> pd.DataFrame:
-        blocks = Blocks(frame, block_rows, only_hour_ends=True)
-        return blocks.rows.loc[blocks.at, ["worker_id", "hour"]].reset_index(drop=True).join(blocks.features(config))
-
-    ends = history_blocks(readings, config, block_rows).applyInPandas(hour_ends, f"worker_id string, hour timestamp, {_FEATURES}")
-    return ends.select("worker_id", (F.col("hour") + F.expr("INTERVAL 1 HOUR")).alias("hour_end"), *FEATURE_COLUMNS,
-                       rule_class().alias("risk_class"))
+    """Features and rule class of each worker as they stood at the end of every hour with readings."""
+    return risk_at_ends(readings, 60, config, block_rows).withColumnRenamed("until", "hour_end")
 
 
 def high_risk_spells(readings: DataFrame, config: EngineConfig = DEFAULT_CONFIG, block_rows: int = BLOCK_ROWS) -> DataFrame:
