@@ -1,6 +1,6 @@
 """Removal of benchmark passages from training documents.
 
-The benchmark's word n-grams go to every task as a hash set. A task numbers the
+The benchmark's word n-grams go to every task as a set of sorted hashes. A task numbers the
 words of its documents by the benchmark's vocabulary, rolls one hash over every
 window of n numbers, looks the hashes up and compares the words of each hit.
 No row is shuffled.
@@ -24,8 +24,9 @@ from pyspark.sql.types import StringType
 from myoflow.llm.frames import read, unused
 
 NGRAM = 10
-#: Bytes of benchmark text in one hash set. A larger benchmark is scanned for in several passes.
-SET_BYTES = 64_000_000
+#: Bytes of benchmark text in one set. It holds three times as much memory, and eight times while it is built.
+#: A larger benchmark is scanned for in several passes.
+SET_BYTES = 32_000_000
 HITS = "n_words long, hits array<int>, items array<string>"
 
 _SEPARATORS = bytes(32 if chr(b) < "0" or "9" < chr(b) < "A" or "Z" < chr(b) < "a" or "z" < chr(b) < "\x80" else b
@@ -46,40 +47,59 @@ def _rolled(codes: np.ndarray, length: int) -> np.ndarray:
     return hashes
 
 
+class _Windows:
+    """All windows of one length: the items' word numbers one after the other, and
+    the places at which windows begin, sorted by the windows' hashes."""
+
+    def __init__(self, items: list[tuple[str | None, np.ndarray]], length: int):
+        self.length, self.names = length, [name for name, _ in items]
+        self.codes = np.concatenate([codes for _, codes in items])
+        sizes = np.array([len(codes) for _, codes in items])
+        self.first = np.cumsum(sizes) - sizes
+        begins = np.ones(len(self.codes), bool)
+        for back in range(1, length):
+            begins[self.first + sizes - back] = False
+        places = np.flatnonzero(begins)
+        hashes = _rolled(self.codes, length)[places]
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.places = hashes[order], places[order].astype(np.uint32)
+
+    def find(self, codes: np.ndarray) -> Iterator[tuple[int, list[str | None]]]:
+        """Where a window stands in ``codes`` (0: a word that no item holds), and the items that hold it."""
+        unknown = np.concatenate([[0], np.cumsum(codes == 0)])
+        whole = np.flatnonzero(unknown[self.length:] == unknown[:-self.length])
+        rolled = _rolled(codes, self.length)[whole]
+        low, high = (np.searchsorted(self.hashes, rolled, side=side) for side in ("left", "right"))
+        for k in np.flatnonzero(low < high).tolist():
+            at, places = int(whole[k]), self.places[low[k]:high[k]].astype(np.int64)
+            same = (self.codes[places[:, None] + np.arange(self.length)] == codes[at:at + self.length]).all(axis=1)
+            if same.any():
+                holders = np.unique(np.searchsorted(self.first, places[same], side="right") - 1)
+                yield at, [self.names[i] for i in holders.tolist()]
+
+
 class WindowSet:
-    """Hash set of the n-grams of some benchmark items."""
+    """The n-grams of some benchmark items."""
 
     def __init__(self, items: Iterator[tuple[str | None, str | None]], n: int):
         self.vocabulary: dict[bytes, int] = {}
-        self.windows: dict[int, dict[tuple[int, ...], list[str]]] = defaultdict(lambda: defaultdict(list))
+        by_length = defaultdict(list)
         for item_id, text in items:
-            codes = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)]
-            length = min(n, len(codes))
-            for i in range(len(codes) - length + 1 if codes else 0):
-                self.windows[length][tuple(codes[i:i + length])].append(item_id)
-        self.windows = {k: dict(v) for k, v in self.windows.items()}
-        self.hashes = {k: np.unique(np.concatenate([_rolled(np.array(w, np.uint64), k) for w in v]))
-                       for k, v in self.windows.items()}
+            codes = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)], np.uint32)
+            if len(codes):
+                by_length[min(n, len(codes))].append((item_id, codes))
+        self.windows = [_Windows(held, length) for length, held in by_length.items()]
 
     def find(self, tokens: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word ranges (start, end) that hold a window, and the items they come from."""
         get = self.vocabulary.get
-        codes = np.fromiter((get(w, 0) for w in tokens), np.uint64, len(tokens))
+        codes = np.fromiter((get(w, 0) for w in tokens), np.uint32, len(tokens))
         spans, items = [], set()
-        unknown = np.concatenate([[0], np.cumsum(codes == 0)])
-        for length, hashes in self.hashes.items():
-            if len(codes) < length:
-                continue
-            whole = np.flatnonzero(unknown[length:] == unknown[:-length])
-            if not len(whole):
-                continue
-            rolled = _rolled(codes, length)[whole]
-            at = np.minimum(np.searchsorted(hashes, rolled), len(hashes) - 1)
-            for i in whole[hashes[at] == rolled].tolist():
-                found = self.windows[length].get(tuple(codes[i:i + length].tolist()))
-                if found is not None:
-                    spans.append((i, i + length))
-                    items.update(x for x in found if x is not None)
+        for windows in self.windows:
+            if len(codes) >= windows.length:
+                for at, names in windows.find(codes):
+                    spans.append((at, at + windows.length))
+                    items.update(name for name in names if name is not None)
         return spans, items
 
 
