@@ -118,14 +118,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     """Fit a machine to ``docs`` whose id has a label (``doc_id``, ``toxic``: 0 or
     1) in ``labels``, about ``rows`` of them at most.
 
-    An id with several labels is toxic if one of them says so. Without labels,
-    no text is toxic.
+    An id with several labels is toxic if one of them says so. Of several texts with
+    one id the first in order is learnt from. Without labels, no text is toxic.
     """
     marked = (labels.where(F.col(toxic).isNotNull() & F.col(doc_id).isNotNull()).groupBy(F.col(doc_id).alias("id"))
               .agg(F.max(toxic).cast("double").alias("toxic")))
     chosen = F.broadcast(sample_rows(marked, "id", rows))  # a few hundred kilobytes at most
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id").select("toxic", "text")
-    found = texts.mapInPandas(_featurize, "toxic double, terms binary").toPandas()
+    texts = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
+             .groupBy("id").agg(F.max("toxic").alias("toxic"), F.min("text").alias("text")).orderBy("id"))
+    found = texts.select("toxic", "text").mapInPandas(_featurize, "toxic double, terms binary").toPandas()
     return fit([np.frombuffer(t, "<i4") for t in found["terms"]], found["toxic"].to_numpy(float))
 
 
