@@ -11,7 +11,9 @@ The corpus is tokenized once into blocks of texts. A block asks for the counts o
 its distinct words and pairs, each from the one partition that counts it, and
 gets its answers in the same order. So words and pairs cross the network once
 for each block that holds them, however often they occur, and a very frequent
-pair weighs no more than a rare one. Counts, answers and backoff weights are
+pair weighs no more than a rare one. There are as many counting partitions as the
+corpus needs for each to stay small. A block sends a row only to those that count
+one of its keys, so rows never outnumber keys. Counts, answers and backoff weights are
 tables in the checkpoint folder.
 
 Words are runs without ASCII white space, with A-Z in lower case. Each text ends
@@ -88,8 +90,8 @@ class _Block:
         """An order of ``keys`` by partition, and (partition, start, end) in it."""
         part = (keys & np.uint64((1 << self.bits) - 1)).astype(np.uint32)
         order = np.argsort(part, kind="stable")
-        edges = np.searchsorted(part[order], np.arange((1 << self.bits) + 1)).tolist()
-        return order, [(p, a, b) for p, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
+        first = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1))
+        return order, list(zip(part[order[first]].tolist(), first.tolist(), [*first[1:].tolist(), len(order)]))
 
     def answers(self, replies: pd.DataFrame, kind: int) -> np.ndarray:
         """The answers to all keys of a kind, in the block's own order."""
@@ -243,7 +245,7 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     blocks = materialize(rows.mapInPandas(_tokenize, f"block long, ids array<{kind}>, train array<boolean>, lengths array<int>,"
                                                      " words binary, tokens binary"), "blocks")
     total = blocks.agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
-    bits = min(16, (total // COUNTED).bit_length())
+    bits = (total // COUNTED).bit_length()
     replies = materialize(
         blocks.mapInPandas(_ask(bits), "kind int, part int, block long, keys binary, counts binary").groupBy("kind", "part")
         .applyInPandas(_count, "kind int, part int, block long, totals binary, spectrum array<long>"), "counts")
