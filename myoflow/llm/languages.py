@@ -86,6 +86,14 @@ class LanguageModel:
             ends.append(end + at - 1)
         return np.concatenate(starts), np.concatenate(ends), np.concatenate(scores)
 
+    @staticmethod
+    def _as_given(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in ``text`` for places in its lower case, in which a dotted capital I takes two characters."""
+        if "\u0130" not in text:
+            return starts, ends
+        upto = np.cumsum(1 + (np.frombuffer(text.encode("utf-32-le", "replace"), "<u4") == 0x130))
+        return np.searchsorted(upto, starts, side="right"), np.searchsorted(upto, ends - 1, side="right") + 1
+
     def find(self, text: str | None, penalty: float = SWITCH_PENALTY) -> tuple[str, float, list[tuple[int, int, str]]]:
         """The language of ``text``, its share of the letters, and the spans of all languages."""
         starts, ends, scores = self.words(text)
@@ -93,6 +101,7 @@ class LanguageModel:
             return UNKNOWN, 0.0, []
         path = viterbi(scores, penalty)
         letters = np.bincount(path, ends - starts)
+        starts, ends = self._as_given(text, starts, ends)
         first = np.flatnonzero(np.concatenate([[True], path[1:] != path[:-1]]))
         last = np.concatenate([first[1:], [len(path)]]) - 1
         spans = [(int(starts[a]), int(ends[b]), self.languages[path[a]]) for a, b in zip(first, last)]

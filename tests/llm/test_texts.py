@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from myoflow.llm import mixing
 from myoflow.llm.conversations import fold_events, format_conversations, parse_turns
 from myoflow.llm.katz import SMALL, good_turing, score_texts
 from myoflow.llm.languages import UNKNOWN, identify_languages, learn_languages, viterbi
@@ -87,6 +88,16 @@ def test_languages_of_mixed_texts(spark):
     assert {r["f"]["lang"] for r in identify_languages(asked, nothing, "f").collect()} == {UNKNOWN}
 
 
+def test_spans_count_characters_as_given(spark):
+    """A dotted capital I is the one letter whose lower case is longer."""
+    assert [c for c in map(chr, range(0x110000)) if len(c.lower()) != 1] == ["\u0130"]
+    texts = {"en": "the quick brown fox and the other thing with this", "de": "der schnelle braune fuchs und das andere ding mit diesem"}
+    model = learn_languages(spark.createDataFrame([(f"{t} {i}", lang) for lang, t in texts.items() for i in range(20)], "text string, lang string"))
+    mixed = f"\u0130\u0130\u0130 {texts['en']} \u0130\u0130\u0130. {texts['de']}"
+    spans = model.find(mixed)[2]
+    assert [mixed[a:b] for a, b, lang in spans if lang == "de"] == [texts["de"]] and spans[0][0] == 0
+
+
 def test_copies_of_a_text_do_not_weigh(spark):
     texts = [(f"word{i} the other thing {i * i}", "en") for i in range(40)] + [(f"wort{i} das andere ding", "de") for i in range(40)]
     learn = lambda rows: learn_languages(spark.createDataFrame(rows, "text string, lang string"))
@@ -167,6 +178,54 @@ def test_packing_keeps_every_token_and_the_mixture(spark, vocabulary):
     assert (abs(held.iloc[:-1] - 64 * share) < 4).all().all()
 
 
+def test_packing_to_target_shares(spark, vocabulary):
+    rows = [(i, " ".join(["word"] * (5 + i % 40)), ("web", "web", "web", "books", None)[i % 5]) for i in range(500)]
+    pieces = pack_mixture(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3), vocabulary, window=64,
+                          shares={"web": 0.5, "books": 0.5}).toPandas()
+    assert (pieces.groupby("id")["length"].sum() == pieces.groupby("id")["doc_tokens"].first()).all() and pieces["id"].nunique() == 500
+    assert (pieces.groupby("sequence_id")["length"].sum().iloc[:-1] == 64).all()
+    for _, own in pieces.sort_values("offset").groupby("sequence_id"):
+        assert own["offset"].tolist() == [0, *own["length"].cumsum().tolist()[:-1]]
+    held = pieces.assign(source=pieces["id"].map(lambda i: str(rows[i][2]))).pivot_table(
+        index="sequence_id", columns="source", values="length", aggfunc="sum", fill_value=0)
+    mixed = int(2 * held["books"].sum() / 64)
+    assert (abs(held["books"].iloc[:mixed - 4] - 32) < 4).all() and (held["books"].iloc[mixed + 4:] == 0).all()
+    assert held["None"].iloc[:mixed].sum() < 5
+
+
+def test_many_sources_share_queues(spark, vocabulary, monkeypatch):
+    monkeypatch.setattr("myoflow.llm.mixing.QUEUES", 5)
+    rows = spark.range(200).selectExpr("id AS doc_id", "'some words' AS text", "concat('site', id) AS source")
+    pieces = pack_mixture(rows, vocabulary, window=16).toPandas()
+    assert pieces["id"].nunique() == 200 and (pieces.groupby("sequence_id")["length"].sum().iloc[:-1] == 16).all()
+
+
+def test_weighted_queues_are_served_in_order():
+    totals, weights = (1000, 10, 0, 333), (5, 1, 9, 5)
+    served = [served_before(totals, n, weights) for n in range(1344)]
+    assert all(sum(s) == n for n, s in enumerate(served)) and all(a <= b for s, t in zip(served, served[1:]) for a, b in zip(s, t))
+    assert abs(served[100][0] - served[100][3]) <= 1 and served[-1] == list(totals)
+    assert deal(totals, 50, weights).sum(axis=0).tolist() == list(totals)
+
+
+@pytest.mark.parametrize("weights", [None, (5, 1, 9, 5)])
+def test_documents_are_cut_across_blocks(monkeypatch, weights):
+    """Blocks of two small windows, so that documents begin in many of them and span several."""
+    monkeypatch.setattr(mixing, "BLOCK", 2)
+    mixing._block_edges.cache_clear()
+    totals, cells = (1000, 10, 0, 333), set()
+    for queue, total in enumerate(totals):
+        for position in range(0, total, 37):
+            length, done = min(37, total - position), 0
+            for start, taken, sequence, offset in mixing.pieces_of(position, length, queue, totals, 20, weights):
+                assert start == done and taken > 0
+                done += taken
+                cells.update(20 * sequence + offset + i for i in range(taken))
+            assert done == length
+    mixing._block_edges.cache_clear()
+    assert cells == set(range(sum(totals)))
+
+
 def test_deficits_carry_on():
     totals = (1000, 10, 0, 333)
     dealt = deal(totals, 50)
