@@ -6,10 +6,15 @@ tokens, pays for those it serves, and carries the rest to the next window. A
 deficit is always less than a few tokens, so every window holds the target
 mixture. Once a queue is empty, the others share its part, so no token is left out.
 
+A rare source can't be in every window without being cut to shreds. Rare sources
+have one queue in common, where each document stands at the place that it has among
+its source's own: halfway if half of the source precedes it. So they too are spread
+evenly, however many there are.
+
 Windows are dealt in blocks. How much of each queue precedes a block follows
 from the totals and shares alone, so every task works out the blocks its own documents fall
-into. Only token counts by task and source are gathered; texts and tokens are
-never shuffled.
+into. Only the token counts of sources with a queue of their own are gathered, and
+only the tokens of rare sources are shuffled.
 """
 
 from __future__ import annotations
@@ -26,6 +31,7 @@ from pyspark.sql import functions as F
 
 from myoflow.llm.frames import pack, read, slices, unpack
 from myoflow.llm.tokens import word_tokenizer
+from myoflow.operators.sequence_ids import running_offsets
 from myoflow.session import materialize
 
 WINDOW = 4096
@@ -36,7 +42,7 @@ BLOCK = 1024
 TEXT_BATCH = 1_000_000
 #: Documents cut at a time.
 CUT_BATCH = 1000
-#: Queues at most. Of more sources, several share a queue.
+#: A source is rare if it holds less than one in this many tokens. So no more sources than this have a queue of their own.
 QUEUES = 1000
 
 
@@ -164,7 +170,7 @@ def pack_mixture(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id:
 
     ``shares`` names each source's part of the tokens, in any unit; by default it is
     that of the corpus. Sources without a share come in at one token in a million
-    until the others are used up.
+    until the others are used up. Those with a share are never rare.
 
     Returns one row per piece: id, start (tokens of the document before it),
     length, ids (little-endian unsigned 32-bit), doc_tokens, sequence_id and
@@ -176,9 +182,6 @@ def pack_mixture(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id:
     kind = docs.schema[doc_id].dataType.simpleString()
     columns = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"),
                           F.coalesce(F.col(source).cast("string"), F.lit("")).alias("source"))
-    if columns.agg(F.approx_count_distinct("source")).first()[0] > QUEUES:
-        pooled = F.concat(F.lit("pool "), F.pmod(F.xxhash64("source"), F.lit(QUEUES)))
-        columns = columns.withColumn("source", F.when(F.col("source").isin(*(shares or {})), F.col("source")).otherwise(pooled))
     tokens = materialize(
         columns.mapInPandas(_tokenize(vocabulary, end_id),
                             f"id {kind}, source string, queued long, tokens long, ids binary")
@@ -186,18 +189,26 @@ def pack_mixture(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id:
     counts = tokens.groupBy("source", "part").agg(F.sum("tokens").alias("n"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("source", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    queues = {r["source"]: (i, r["n"]) for i, r in
-              enumerate(counts.groupBy("source").agg(F.sum("n").alias("n")).orderBy("source").collect())}
-    totals = tuple(int(n) for _, n in queues.values())
-    largest = max((shares or {}).values(), default=1)
-    weights = tuple(max(1, round(shares.get(s, 0) / largest * 1_000_000)) for s in queues) if shares else None
-    numbers = spark.createDataFrame([(s, i) for s, (i, _) in queues.items()], "source string, queue int")
+    sizes = materialize(counts.groupBy("source").agg(F.sum("n").alias("size")), "sizes")
+    whole = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    common = (F.col("size") * QUEUES < whole) & ~F.col("source").isin(*(shares or {}))
+    own = sizes.where(~common).orderBy("source").collect()
+    totals = tuple(int(r["size"]) for r in own)
+    numbers = spark.createDataFrame([(r["source"], i) for i, r in enumerate(own)], "source string, queue int")
     # Written first, so that Spark knows its size when it picks the join.
-    starts = materialize(starts.join(numbers, "source"), "starts")
-    return (tokens.join(starts, ["source", "part"])
-            .select("id", "queue", (F.col("first") + F.col("queued")).alias("position"), "tokens", "ids")
-            .mapInPandas(_cut(totals, window, weights), f"id {kind}, start long, length long, ids binary, doc_tokens long,"
-                                               " sequence_id long, offset long"))
+    placed = (tokens.join(materialize(starts.join(numbers, "source"), "starts"), ["source", "part"])
+              .select("id", "queue", (F.col("first") + F.col("queued")).alias("position"), "tokens", "ids"))
+    if rare := whole - sum(totals):
+        due = (F.col("first") + F.col("queued") + F.col("tokens") / 2) / F.col("size")
+        documents = tokens.join(starts.join(sizes.where(common), "source"), ["source", "part"]).withColumn("due", due)
+        placed = placed.unionByName(running_offsets(documents, ["due", "source", "part", "queued"], "tokens").select(
+            "id", F.lit(len(totals)).alias("queue"), F.col("offset").alias("position"), "tokens", "ids"))
+        totals += (int(rare),)
+    largest = max((shares or {}).values(), default=1)
+    parts = [shares.get(r["source"], 0) for r in own] + [0] * (len(totals) - len(own)) if shares else []
+    weights = tuple(max(1, round(part / largest * 1_000_000)) for part in parts) or None
+    return placed.mapInPandas(_cut(totals, window, weights), f"id {kind}, start long, length long, ids binary, doc_tokens long,"
+                                                             " sequence_id long, offset long")
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:

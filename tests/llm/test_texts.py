@@ -200,6 +200,18 @@ def test_many_sources_share_queues(spark, vocabulary, monkeypatch):
     assert pieces["id"].nunique() == 200 and (pieces.groupby("sequence_id")["length"].sum().iloc[:-1] == 16).all()
 
 
+def test_rare_sources_leave_a_common_source_its_share(spark, vocabulary):
+    """Half of all tokens are of one source, the others of 1,500 sources that come one after the other."""
+    rows = spark.range(6000).selectExpr("id AS doc_id", "'some words' AS text", "if(id % 2 = 0, 'big', concat('site', id div 4)) AS source")
+    pieces = pack_mixture(rows, vocabulary, window=64).toPandas()
+    assert pieces["id"].nunique() == 6000 and (used := pieces.groupby("sequence_id")["length"].sum()).iloc[:-1].eq(64).all()
+    big = pieces[pieces["id"] % 2 == 0].groupby("sequence_id")["length"].sum().reindex(used.index, fill_value=0)
+    assert (abs(big.iloc[:-1] - 32) < 4).all()
+    # Each site has two documents: one a quarter, one three quarters through.
+    first = pieces[pieces["id"] % 4 == 1]["sequence_id"]
+    assert first.max() <= pieces[pieces["id"] % 4 == 3]["sequence_id"].min()
+
+
 def test_weighted_queues_are_served_in_order():
     totals, weights = (1000, 10, 0, 333), (5, 1, 9, 5)
     served = [served_before(totals, n, weights) for n in range(1344)]
