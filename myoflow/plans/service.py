@@ -15,7 +15,7 @@ from myoflow.config import DEFAULT_CONFIG, EngineConfig
 from myoflow.functions import parse_iso_instant, resolve_requested_id
 from myoflow.model.risk_model import Scorer
 from myoflow.operators.history import exclude_heartbeats, latest_n, worker_history
-from myoflow.operators.ingest import explode_elements, parse_uploads, resolve_elements, strict_readings, with_upload_summary
+from myoflow.operators.ingest import each_upload, stored_elements, strict_readings
 from myoflow.operators.risk import decode_risk
 from myoflow.operators.sequence_ids import running_offsets
 from myoflow.plans.asof import ORDER, states_at
@@ -39,7 +39,7 @@ def arrivals(uploads: DataFrame, strict: DataFrame, config: EngineConfig = DEFAU
     """The rows that uploads and strict readings add to the store, with their places in the order of arrival.
 
     They are written once, so that later filters on them don't repeat the parsing."""
-    elements = resolve_elements(explode_elements(with_upload_summary(parse_uploads(uploads), config)), config).where(~F.col("rejected"))
+    elements = stored_elements(uploads, config)
     columns = ["worker_id", "timestamp", "percent_mvc", "ts", "rms", "type", *ORDER]
     sent = _arrival(elements, "received_at", UPLOAD, "batch_id", "pos").withColumn("timestamp", iso_text(F.col("timestamp")))
     single = _arrival(strict_readings(strict, config).where("accepted"), "received_at", STRICT, "id").withColumn(
@@ -103,7 +103,7 @@ def take_in(store: ReadingsStore, uploads: DataFrame, strict: DataFrame, clears:
     taken = store.taken()
     fresh = lambda df, kind, number: df.join(taken.where(F.col("kind") == kind).select(F.col("number").alias(number)), number, "left_anti")
     uploads, strict, clears = fresh(uploads, UPLOAD, "batch_id"), fresh(strict, STRICT, "id"), fresh(clears, CLEAR, "request_id")
-    requests = materialize(requests_of(uploads, UPLOAD, "batch_id").unionByName(requests_of(strict, STRICT, "id"))
+    requests = materialize(requests_of(each_upload(uploads), UPLOAD, "batch_id").unionByName(requests_of(strict, STRICT, "id"))
                            .unionByName(requests_of(clears, CLEAR, "request_id")), "requests")
     if requests.isEmpty():
         return

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from myoflow.config import DEFAULT_CONFIG, EngineConfig
-from myoflow.operators.ingest import quarantine_uploads
+from myoflow.operators.ingest import quarantine_uploads, upload_records
 from myoflow.plans.ingest import ingest_uploads, quarantine
 from myoflow.sources.store import ReadingsStore
 from myoflow.sources.tables import SCHEMAS
@@ -37,8 +37,9 @@ def start_ingest_stream(spark: SparkSession, uploads: DataFrame, store: Readings
     store.create_if_absent()
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        ingest_uploads(batch, store, config=config)
-        quarantine(quarantine_uploads(batch), quarantine_path, "batch_id")
+        records = upload_records(batch, config)
+        ingest_uploads(records, store, config=config)
+        quarantine(quarantine_uploads(records), quarantine_path, "batch_id")
 
     writer = (uploads.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from myoflow.config import DEFAULT_CONFIG, EngineConfig
 from myoflow.model.risk_model import Scorer
 from myoflow.operators.history import exclude_heartbeats, latest_n, worker_history
-from myoflow.operators.ingest import quarantine_uploads, upload_elements
+from myoflow.operators.ingest import quarantine_uploads, stored_elements, upload_records
 from myoflow.plans.asof import ORDER, states_at
 from myoflow.plans.ingest import ingest_uploads, quarantine
 from myoflow.plans.receipts import receipts_from
@@ -33,9 +33,7 @@ RECEIPTS_DDL = ("batch_id BIGINT, inserted INT, worker_id STRING, risk_status ST
 
 def _arrived(uploads: DataFrame, config: EngineConfig) -> DataFrame:
     """The stored elements of uploads in their order; ``last`` marks the one whose worker a receipt is about."""
-    # Written before it is joined with itself: Spark would parse the second time without keeping the last of repeated keys.
-    kept = materialize(upload_elements(uploads, config).where(~F.col("rejected")).select(
-        "batch_id", "received_at", "pos", "worker_id", "timestamp", "percent_mvc", "rms", "type"), "elements")
+    kept = stored_elements(uploads, config)
     ends = kept.groupBy(F.col("batch_id").alias("number")).agg(F.count(F.lit(1)).cast("int").alias("inserted"), F.max("pos").alias("end"))
     return (kept.select("worker_id", F.unix_micros("received_at").alias("at"), F.lit(0).alias("kind"), F.col("batch_id").alias("number"),
                         F.col("pos").cast("int").alias("pos"), F.col("timestamp").alias("event_time"), "percent_mvc", "rms", "type")
@@ -63,9 +61,10 @@ def start_receipt_stream(spark: SparkSession, uploads: DataFrame, stored: DataFr
                          available_now: bool = True, config: EngineConfig = DEFAULT_CONFIG) -> StreamingQuery:
     """Start taking ``uploads`` into ``store`` and appending their receipts below ``folder``, where progress and quarantine lie too."""
     def write_batch(batch: DataFrame, epoch: int) -> None:
-        ingest_uploads(batch, store, config=config)
-        quarantine(quarantine_uploads(batch), f"{folder}/quarantine", "batch_id")
-        new = _arrived(batch, config)
+        records = upload_records(batch, config)
+        ingest_uploads(records, store, config=config)
+        quarantine(quarantine_uploads(records), f"{folder}/quarantine", "batch_id")
+        new = materialize(_arrived(records, config), "arrived")
         new.write.partitionBy("bucket").mode("append").parquet(f"{folder}/arrived")
         buckets = [r["bucket"] for r in new.select("bucket").distinct().collect()]
         # A micro-batch that is run again has written its elements before.

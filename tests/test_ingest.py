@@ -187,3 +187,16 @@ def test_settings_trial_equals_the_jobs_run_with_each_setting(spark, data_root):
         points = grid_ranges(latest, config=cfg).where(F.col("grid_points") >= length).select("worker_id").distinct().collect()
         assert row["forecast_workers"] == len(many & {r["worker_id"] for r in points})
     assert settings_trial(sent.where("false"), settings).first()["readings"] == 0
+
+
+def test_an_ingest_parses_uploads_once(spark, tmp_path, monkeypatch):
+    """These bodies are made up for the test; two of them can't be ingested."""
+    from myoflow import jobs
+    calls, parse = [], ing.parse_uploads
+    monkeypatch.setattr(ing, "parse_uploads", lambda df: calls.append(1) or parse(df))
+    uploads(spark, ['[{"mvc": 25}, {"mvc": 100}]', "[]", None, '{"mvc": 3, "ts": 1e15}']).write.parquet(str(tmp_path / "uploads.parquet"))
+    for name in ("readings", "legacy_readings"):
+        readings(spark, [("a", 0, 1.0)]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    found = {r["batch_id"]: (r["accepted"], r["reason"], r["inserted"]) for r in jobs.ingest_uploads_job(spark, str(tmp_path)).collect()}
+    assert found == {1: (True, None, 2), 2: (False, "empty", 0), 3: (False, "null", 0), 4: (True, None, 0)}
+    assert len(calls) == 1
