@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from myoflow import jobs
+from myoflow.functions import parse_iso_instant
 from myoflow.operators.ingest import parse_uploads, with_upload_summary
 from myoflow.operators.timeseries import resample_ffill
 from myoflow.plans import ingest as plans
@@ -52,3 +53,10 @@ def test_streams_read_tables_of_any_number_of_files(spark, data_root, tmp_path,
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(files).write.parquet(f"{tmp_path}/{name}.parquet")
     expected = jobs.normalize_readings_job(spark, str(tmp_path)).count()
     assert expected > 0 and jobs.stream_ingest_job(spark, str(tmp_path)).count() == expected
+
+
+def test_time_text_is_read_a_few_times_only(spark):
+    texts = ["2025-10-01", "2025-10-01T00:00", "2025-10-01 08:00+08:00", "2025-10-01T00:00:00.0", "2025-10-01T00:00:00Z", "2025", "2025-02-30"]
+    times = spark.createDataFrame([(t,) for t in texts], "sent string").select(F.unix_seconds(parse_iso_instant(F.col("sent"))).alias("t"))
+    assert [r["t"] for r in times.collect()] == [1_759_276_800] * 5 + [None] * 2
+    assert times._jdf.queryExecution().optimizedPlan().toString().count("sent#") < 10
