@@ -60,3 +60,8 @@ def test_time_text_is_read_a_few_times_only(spark):
     times = spark.createDataFrame([(t,) for t in texts], "sent string").select(F.unix_seconds(parse_iso_instant(F.col("sent"))).alias("t"))
     assert [r["t"] for r in times.collect()] == [1_759_276_800] * 5 + [None] * 2
     assert times._jdf.queryExecution().optimizedPlan().toString().count("sent#") < 10
+
+
+def test_late_time_behind_escapes_is_rejected(spark):
+    payloads = [r'[{"timestamp":"\u00399' + '99-12-31T23:00:00-05:00"},{}]', '[{"ts":1e12},{}]', '[{"ts":1000000000000},{}]', '[{"ts":1},{}]']
+    assert [r["inserted"] for r in with_upload_summary(parse_uploads(uploads(spark, payloads))).orderBy("batch_id").collect()] == [1, 1, 1, 2]
