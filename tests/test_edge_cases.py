@@ -10,6 +10,7 @@ from myoflow.functions import parse_iso_instant
 from myoflow.operators.ingest import parse_uploads, with_upload_summary
 from myoflow.operators.timeseries import resample_ffill
 from myoflow.plans import ingest as plans
+from myoflow.plans.asof import states_at
 from myoflow.sources.store import ReadingsStore
 from tests.test_ingest import elements, uploads
 
@@ -65,3 +66,17 @@ def test_time_text_is_read_a_few_times_only(spark):
 def test_late_time_behind_escapes_is_rejected(spark):
     payloads = [r'[{"timestamp":"\u00399' + '99-12-31T23:00:00-05:00"},{}]', '[{"ts":1e12},{}]', '[{"ts":1000000000000},{}]', '[{"ts":1},{}]']
     assert [r["inserted"] for r in with_upload_summary(parse_uploads(uploads(spark, payloads))).orderBy("batch_id").collect()] == [1, 1, 1, 2]
+
+
+def test_rows_of_states_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def worker(i):
+        seen.add(1)
+        return "a"
+    order = ["id AS at", "0 AS kind", "id AS number", "0 AS pos"]
+    rows = spark.range(10).withColumn("worker_id", F.udf(worker, "string")("id")).selectExpr(
+        "worker_id", *order, "timestamp_seconds(id) AS event_time", "1D AS percent_mvc", "1D AS rms")
+    marks = spark.range(20, 21).selectExpr("'a' AS worker_id", *order, "7L AS mark")
+    assert [r["n_rows"] for r in states_at(rows, marks, 100).collect()] == [10]
+    assert seen.value == 10
