@@ -47,7 +47,7 @@ def changed_receipts(new: DataFrame, arrived: DataFrame, stored: DataFrame, scor
     ``stored`` are the readings from before any upload.
     """
     touched = materialize(new.groupBy("worker_id").agg(F.min(F.struct("at", "number")).alias("since")), "touched")
-    rows = arrived.join(touched, "worker_id")
+    rows = materialize(arrived.join(touched, "worker_id"), "rows")
     marks = (rows.where(F.col("last") & (F.struct("at", "number") >= F.col("since")))
              .select("worker_id", "at", "kind", "number", F.lit(2_147_483_647).alias("pos"), F.col("number").alias("mark"), "inserted"))
     arrival = {"at": F.lit(-1).cast("long"), "kind": F.lit(0), "number": F.col("id"), "pos": F.lit(0)}
