@@ -71,8 +71,12 @@ def fit(terms: Sequence[np.ndarray], labels: np.ndarray, seed: int = 7) -> Facto
     rng = np.random.default_rng(seed)
     rate = (labels.sum() + 0.5) / (len(labels) + 1)
     sizes = np.array([len(t) for t in terms], np.int64)
-    edges = np.concatenate([[0], np.cumsum(sizes)])
-    hashes, at = np.unique(np.concatenate([np.zeros(0, np.int32), *terms]), return_inverse=True)
+    # Terms are looked up batch by batch: all texts' places together would take several times the memory of their terms.
+    places = np.full(1 << _BITS, -1, np.int32)
+    for held in terms:
+        places[held] = 0
+    hashes = np.flatnonzero(places == 0)
+    places[hashes] = np.arange(len(hashes))
     bias, w, v = float(np.log(rate / (1 - rate))), np.zeros(len(hashes)), rng.normal(0, 0.01, (len(hashes), FACTORS)).astype(np.float32)
     pull, seen_w, seen_v = np.zeros(w.shape), np.zeros(w.shape), np.zeros(v.shape, np.float32)
     for epoch in range(EPOCHS if len(hashes) else 0):
@@ -81,7 +85,7 @@ def fit(terms: Sequence[np.ndarray], labels: np.ndarray, seed: int = 7) -> Facto
             batch = order[i:i + _BATCH]
             n = sizes[batch]
             starts, row = np.cumsum(n) - n, np.repeat(np.arange(len(batch)), n)
-            held = np.concatenate([at[edges[k]:edges[k + 1]] for k in batch])
+            held = places[np.concatenate([terms[k] for k in batch])]
             # The same entries by term, to sum up what each term gets from the batch.
             by_term = np.argsort(held, kind="stable")
             used, first = np.unique(held[by_term], return_index=True)
@@ -103,8 +107,6 @@ def fit(terms: Sequence[np.ndarray], labels: np.ndarray, seed: int = 7) -> Facto
             seen_w[used] += grad ** 2
             w[used] = -np.sign(pull[used]) * np.maximum(np.abs(pull[used]) - LEAST_ERROR, 0) / (1 + after)
             bias -= 0.1 * error.mean()
-    places = np.full(1 << _BITS, -1, np.int32)
-    places[hashes] = np.arange(len(hashes))
     return FactorizationMachine(bias, w, v, places)
 
 
@@ -126,8 +128,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     chosen = F.broadcast(sample_rows(marked, "id", rows))  # a few hundred kilobytes at most
     texts = (docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
              .groupBy("id").agg(F.max("toxic").alias("toxic"), F.min("text").alias("text")).orderBy("id"))
-    found = texts.select("toxic", "text").mapInPandas(_featurize, "toxic double, terms binary").toPandas()
-    return fit([np.frombuffer(t, "<i4") for t in found["terms"]], found["toxic"].to_numpy(float))
+    found = texts.select("toxic", "text").mapInPandas(_featurize, "toxic double, terms binary").toArrow()
+    return fit([np.frombuffer(t.as_buffer(), "<i4") for t in found["terms"]], found["toxic"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, into: str, text: str = "text") -> DataFrame:
