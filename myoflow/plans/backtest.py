@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import gcd
 
 import numpy as np
 import pandas as pd
@@ -84,13 +85,24 @@ def past_origins(readings: DataFrame, settings: Sequence[ForecastSettings], conf
 
 def later_readings(readings: DataFrame, settings: Sequence[ForecastSettings], config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
     """The last reading of each grid step, once for each hour whose forecast can reach it:
-    (settings_id, worker_id, origin, cell, measured_at, actual)."""
-    each = F.explode(F.array(*[F.struct(F.lit(s.settings_id).cast("long").alias("settings_id"), F.lit(s.micros).cast("long").alias("step"),
+    (settings_id, worker_id, origin, cell, measured_at, actual).
+
+    Settings often share a step, and the last reading of a long step is the last one
+    of a shorter step within it. So readings are first reduced to the longest step
+    that divides all others, then to each different step, and then given to settings."""
+    each = F.explode(F.array(*[F.struct(F.lit(s.settings_id).cast("long").alias("settings_id"), F.lit(s.micros).cast("long").alias("of"),
                                         F.lit(s.horizon * s.micros).cast("long").alias("reach")) for s in settings]))
-    micros = F.unix_micros("event_time")
-    rows = worker_history(readings, config).withColumn("s", each).select("s.*", "worker_id", "id", "percent_mvc", micros.alias("t"))
-    cells = (rows.withColumn("cell", F.expr("(t + pmod(-t, step)) div step")).groupBy("settings_id", "worker_id", "cell", "step", "reach")
-             .agg(F.max(F.struct("t", "id", "percent_mvc")).alias("last")))
+    steps = sorted({s.micros for s in settings})
+    shortest = gcd(*steps)
+    cell = lambda t, step: F.expr(f"({t} + pmod(-{t}, {step})) div {step}")
+    rows = worker_history(readings, config).select("worker_id", F.struct(F.unix_micros("event_time").alias("t"), "id", "percent_mvc").alias("last"))
+    last = rows.groupBy("worker_id", cell("last.t", shortest).alias("cell")).agg(F.max("last").alias("last"))
+    cells = last.withColumn("step", F.lit(shortest).cast("long"))
+    longer = [F.lit(s).cast("long") for s in steps if s > shortest]
+    if longer:
+        cells = cells.unionByName(last.withColumn("step", F.explode(F.array(*longer)))
+                                  .groupBy("worker_id", "step", cell("last.t", "step").alias("cell")).agg(F.max("last").alias("last")))
+    cells = cells.withColumn("s", each).select("*", "s.*").where("of = step")
     # Hours from the first whose forecast reaches the cell's end to the reading's own.
     start = F.expr(f"(cell * step - reach + pmod(reach - cell * step, {_HOUR})) div {_HOUR}")
     end = F.expr(f"(last.t - pmod(last.t, {_HOUR})) div {_HOUR}")
@@ -120,6 +132,7 @@ def straight_line(history: str = "history") -> tuple[F.Column, F.Column]:
 def forecast_backtest(readings: DataFrame, settings: Sequence[ForecastSettings], config: EngineConfig = DEFAULT_CONFIG) -> DataFrame:
     """Per setting and step: how many forecasts could be judged, their mean absolute
     error and bias, and the error of taking the last grid value as forecast."""
+    readings = materialize(worker_history(readings, config), "history")  # read several times, and parsing its times is slow
     intercept, slope = straight_line()
     lines = past_origins(readings, settings, config).select(
         "settings_id", "worker_id", "origin", "grid_end", intercept.alias("intercept"), slope.alias("slope"),
@@ -178,6 +191,7 @@ def train_forecast_model(spark: SparkSession, readings: DataFrame, path: str, se
     Nothing measured from the first test hour on is learnt from. One row per step
     with test targets: their number and the mean absolute error of both forecasts.
     """
+    readings = materialize(worker_history(readings, config), "history")
     origins = materialize(past_origins(readings, [settings], config), "origins")
     judged = materialize(_judged(readings, origins, [settings], config), "judged")
     hours = origins.select("origin").distinct()

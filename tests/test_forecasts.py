@@ -80,6 +80,18 @@ def test_backtest_equals_a_replay(spark, stored):
         assert np.allclose([row["mae"], row["bias"], row["mae_last"]], np.mean(errors, axis=0), atol=1e-6), key
 
 
+def test_backtest_parses_time_text_once(spark, stored, capsys):
+    backtest.forecast_backtest(stored, [ForecastSettings()]).explain()
+    plan = capsys.readouterr().out
+    assert "parquet" in plan and "RLIKE" not in plan
+
+
+def test_later_readings_of_steps_that_do_not_divide_each_other(spark, stored):
+    both = [ForecastSettings(1, 2, 60, 9), ForecastSettings(2, 5, 12, 9)]
+    rows = lambda settings: sorted(tuple(r) for r in backtest.later_readings(stored, settings).collect())
+    assert rows(both) == sorted(rows(both[:1]) + rows(both[1:]))
+
+
 def test_trained_model_is_tested_on_later_hours(spark, stored):
     path, s = sub_dir(spark, "models", uuid.uuid4().hex), ForecastSettings(horizon=10)
     got = {r["step"]: r for r in backtest.train_forecast_model(spark, stored, path, s).collect()}
