@@ -93,12 +93,15 @@ def answer_status_requests(requests: DataFrame, stored: DataFrame, arrived: Data
                     "prob_low", "prob_medium", "prob_high", "last_timestamp", "last_percent_mvc", "last_rms"))
 
 
-def take_in(store: ReadingsStore, uploads: DataFrame, strict: DataFrame, clears: DataFrame, config: EngineConfig = DEFAULT_CONFIG) -> None:
+def take_in(store: ReadingsStore, uploads: DataFrame, strict: DataFrame, clears: DataFrame, config: EngineConfig = DEFAULT_CONFIG,
+            initial: DataFrame | None = None, arrived: DataFrame | None = None) -> None:
     """Bring the store up to date with all uploads, strict readings and deletes it has not taken in yet.
 
     Rows get ids in the order of arrival. One commit holds the new rows, the
     removal of deleted workers and the note of what was taken in, so that a run
-    that breaks off changes nothing and a rerun adds nothing.
+    that breaks off changes nothing and a rerun adds nothing. A store that doesn't
+    exist yet starts with the ``initial`` readings in that same commit. ``arrived``
+    are the rows from :func:`arrivals`, where they have been worked out already.
     """
     taken = store.taken()
     fresh = lambda df, kind, number: df.join(taken.where(F.col("kind") == kind).select(F.col("number").alias(number)), number, "left_anti")
@@ -106,12 +109,14 @@ def take_in(store: ReadingsStore, uploads: DataFrame, strict: DataFrame, clears:
     requests = materialize(requests_of(each_upload(uploads), UPLOAD, "batch_id").unionByName(requests_of(strict, STRICT, "id"))
                            .unionByName(requests_of(clears, CLEAR, "request_id")), "requests")
     if requests.isEmpty():
+        store.create_if_absent(initial)
         return
     spans = eras(clears, config)
-    lasting = _with_era(arrivals(uploads, strict, config), spans).where("not gone").withColumn("one", F.lit(1))
-    floor = id_floor(store.read().select("id"))
+    new = arrivals(uploads, strict, config) if arrived is None else arrived.join(taken, ["kind", "number"], "left_anti")
+    lasting = _with_era(new, spans).where("not gone").withColumn("one", F.lit(1))
+    floor = id_floor((store.read() if initial is None or store.exists() else initial).select("id"))
     rows = running_offsets(lasting, ORDER, "one").withColumns({"id": F.lit(floor) + F.col("offset") + 1, "batch_id": F.col("number")})
     if requests.where(F.col("kind") == CLEAR).isEmpty():
-        store.append(rows, requests)
+        store.append(rows, requests, initial)
     else:
-        store.delete_workers(spans, rows, requests)
+        store.delete_workers(spans, rows, requests, initial)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 import uuid
 
 import pytest
@@ -200,3 +201,13 @@ def test_an_ingest_parses_uploads_once(spark, tmp_path, monkeypatch):
     found = {r["batch_id"]: (r["accepted"], r["reason"], r["inserted"]) for r in jobs.ingest_uploads_job(spark, str(tmp_path)).collect()}
     assert found == {1: (True, None, 2), 2: (False, "empty", 0), 3: (False, "null", 0), 4: (True, None, 0)}
     assert len(calls) == 1
+
+
+def test_record_code_is_short_enough_to_compile(spark, capsys):
+    """The JVM leaves methods of more than 8000 bytes to its slow interpreter."""
+    summary = ing.with_upload_summary(ing.parse_uploads(uploads(spark, ['{"mvc": 25}'])))
+    ing.resolve_elements(ing.explode_elements(summary, ("reason", "inserted", "payload"))).select(
+        "batch_id", "received_at", "reason", "inserted", "scale", "payload", "pos", "seq", "rejected",
+        "worker_id", "timestamp", "percent_mvc", "ts", "rms", "type").explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000

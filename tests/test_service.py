@@ -105,3 +105,16 @@ def test_store_takes_everything_in_once(spark, events):
     for r in asked.collect():
         assert r["worker_id"] not in final or (r["status"], r["risk_level"], r["last_timestamp"]) == tuple(
             final[r["worker_id"]][c] for c in ("status", "risk_level", "last_timestamp"))
+
+
+def test_new_store_is_written_once(spark, events):
+    """A store that doesn't exist yet gets its first readings and all that arrived in one commit."""
+    stored, uploads, strict, clears, _ = events
+    arrived = service.arrivals(uploads, strict)
+    store = ReadingsStore(spark, sub_dir(spark, "stores", uuid.uuid4().hex), buckets=2)
+    for _ in range(2):
+        service.take_in(store, uploads, strict, clears, initial=stored, arrived=arrived)
+        assert store.current_snapshot() == 0 and len(store._complete_writes(0)) == 1
+    _, left = replay(*events, arrived)
+    rows = [(r["worker_id"], r["timestamp"], r["percent_mvc"], r["type"]) for r in store.readings().orderBy("id").collect()]
+    assert sorted(rows, key=str) == sorted(left, key=str)
